@@ -1,0 +1,28 @@
+import pytest
+
+from riskframe.plans import applicants as A
+from tests.oracle import assert_same, duckdb_frame
+
+CASES = [
+    (A.flag_encoding, A.FLAG_ENCODING_SQL),
+    (A.application_derived_ratios, A.APPLICATION_DERIVED_RATIOS_SQL),
+    (A.absolute_day_columns, A.ABSOLUTE_DAY_COLUMNS_SQL),
+    (A.dense_client_numbering, A.DENSE_CLIENT_NUMBERING_SQL),
+    (A.batch_scoring, A.BATCH_SCORING_SQL),
+    (A.credit_decision, A.CREDIT_DECISION_SQL),
+    (A.refusal_reason_codes, A.REFUSAL_REASON_CODES_SQL),
+    (A.score_by_id, A.SCORE_BY_ID_SQL),
+    (A.ordinal_encoding, A.ORDINAL_ENCODING_SQL),
+    (A.standard_scaling, A.STANDARD_SCALING_SQL),
+    (A.median_imputation, A.MEDIAN_IMPUTATION_SQL),
+    (A.train_validation_split, A.TRAIN_VALIDATION_SPLIT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_duckdb(spark, job, sql, folder):
+    import os
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), folder)
+    assert_same(job(spark, d), duckdb_frame(d, sql))
