@@ -105,8 +105,18 @@ KEY = "SK_ID_CURR"
 LABEL = "TARGET"
 
 
+_DDL_TYPES = {"BIGINT": T.LongType(), "INT": T.IntegerType(), "DOUBLE": T.DoubleType(),
+              "STRING": T.StringType(), "TIMESTAMP": T.TimestampType(),
+              "BOOLEAN": T.BooleanType()}
+
+
 def schema_of(name: str) -> T.StructType:
-    return T._parse_datatype_string(" ".join(SCHEMAS[name].split()))
+    """The declared schema of a table (flat ``name TYPE`` lists, no session needed)."""
+    fields = []
+    for part in SCHEMAS[name].split(","):
+        col, typ = part.split()
+        fields.append(T.StructField(col, _DDL_TYPES[typ.upper()], True))
+    return T.StructType(fields)
 
 
 def is_numeric(dtype: T.DataType) -> bool:
