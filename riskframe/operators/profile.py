@@ -51,25 +51,20 @@ def null_counts(df: DataFrame, columns: list[str]) -> dict[str, int]:
 
 
 def distinct_counts(df: DataFrame, columns: list[str]) -> dict[str, int]:
-    """Exact distinct non-null values per column (numbers by value, strings exactly)."""
+    """Exact distinct non-null values per column, in one aggregation.
+
+    Spark normalises -0.0 to 0.0 in distinct keys, so numbers compare by value.
+    """
     if not columns:
         return {}
-    long = long_values(df, columns)
-    pairs = long.where(F.col("num").isNotNull() | F.col("txt").isNotNull()).select(
-        "column_name", F.coalesce(F.col("num").cast("string"), F.col("txt")).alias("_v"),
-        (F.col("num") == 0).alias("_z")).select(
-        "column_name", F.when(F.col("_z"), F.lit("0.0")).otherwise(F.col("_v")).alias("_v"))
-    rows = pairs.distinct().groupBy("column_name").count().collect()
-    found = {r["column_name"]: int(r["count"]) for r in rows}
-    return {c: found.get(c, 0) for c in columns}
+    row = df.agg(*[F.count_distinct(q(c)).alias(f"_d{i}") for i, c in enumerate(columns)]).first()
+    return {c: int(row[f"_d{i}"]) for i, c in enumerate(columns)}
 
 
 def distinct_count_frame(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, n_distinct) as a DataFrame, columns without values included as 0."""
+    """(column_name, n_distinct) as a DataFrame, one aggregation over the unpivoted values."""
     long = long_values(df, columns)
-    norm = F.when(F.col("num") == 0, F.lit(0.0)).otherwise(F.col("num"))
-    pairs = long.where(F.col("num").isNotNull() | F.col("txt").isNotNull()).select(
-        "column_name", norm.alias("num"), "txt").distinct()
+    pairs = long.where(F.col("num").isNotNull() | F.col("txt").isNotNull()).distinct()
     counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(counts, "column_name", "left").select(
