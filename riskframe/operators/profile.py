@@ -51,20 +51,23 @@ def null_counts(df: DataFrame, columns: list[str]) -> dict[str, int]:
 
 
 def distinct_counts(df: DataFrame, columns: list[str]) -> dict[str, int]:
-    """Exact distinct non-null values per column, in one aggregation.
+    """Exact distinct non-null values per column (numbers by value, strings exactly).
 
-    Spark normalises -0.0 to 0.0 in distinct keys, so numbers compare by value.
+    The columns are unpivoted and de-duplicated as (column, value) pairs in one
+    shuffle, instead of one distinct aggregate per column.
     """
     if not columns:
         return {}
-    row = df.agg(*[F.count_distinct(q(c)).alias(f"_d{i}") for i, c in enumerate(columns)]).first()
-    return {c: int(row[f"_d{i}"]) for i, c in enumerate(columns)}
+    rows = distinct_count_frame(df, columns).collect()
+    return {r["column_name"]: int(r["n_distinct"]) for r in rows}
 
 
 def distinct_count_frame(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, n_distinct) as a DataFrame, one aggregation over the unpivoted values."""
     long = long_values(df, columns)
-    pairs = long.where(F.col("num").isNotNull() | F.col("txt").isNotNull()).distinct()
+    norm = F.when(F.col("num") == 0, F.lit(0.0)).otherwise(F.col("num"))
+    pairs = long.where(F.col("num").isNotNull() | F.col("txt").isNotNull()).select(
+        "column_name", norm.alias("num"), "txt").distinct()
     counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(counts, "column_name", "left").select(

@@ -62,22 +62,27 @@ def _nan_null_sql(name: str, dtype) -> str:
 # --- per-table, per-column profile ---------------------------------------------------
 
 def table_column_profile(df: DataFrame, table: str) -> DataFrame:
-    """(table_name, column_name, data_type, n_rows, n_null, null_pct, n_distinct) in one agg."""
+    """(table_name, column_name, data_type, n_rows, n_null, null_pct, n_distinct).
+
+    Null counts come from one aggregation; distinct counts from the unpivoted
+    (column, value) pairs, de-duplicated in one shuffle.
+    """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs += [F.count_if(q(c).isNull()).alias(f"_n{i}"),
-                 F.count_distinct(q(c)).alias(f"_d{i}")]
+    aggs += [F.count_if(q(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]
     one = df.agg(*aggs)
     stack = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(type_name(df.schema[c].dataType))
-                 .alias("data_type"), F.col(f"_n{i}").alias("n_null"),
-                 F.col(f"_d{i}").alias("n_distinct")) for i, c in enumerate(cols)]))
-    return one.select(F.col("_rows").alias("n_rows"), stack.alias("s")).select(
-        F.lit(table).alias("table_name"), "s.column_name", "s.data_type",
-        F.col("n_rows").cast("long"), F.col("s.n_null").cast("long").alias("n_null"),
-        (F.lit(100.0) * F.col("s.n_null") / F.nullif(F.col("n_rows"), F.lit(0))).alias("null_pct"),
-        F.col("s.n_distinct").cast("long").alias("n_distinct"))
+                 .alias("data_type"), F.col(f"_n{i}").alias("n_null")) for i, c in enumerate(cols)]))
+    nulls = one.select(F.col("_rows").alias("n_rows"), stack.alias("s")).select(
+        "n_rows", "s.column_name", "s.data_type", "s.n_null")
+    distinct = P.distinct_count_frame(df, cols)
+    out = nulls.join(distinct, "column_name", "left")
+    return out.select(
+        F.lit(table).alias("table_name"), "column_name", "data_type",
+        F.col("n_rows").cast("long"), F.col("n_null").cast("long"),
+        (F.lit(100.0) * F.col("n_null") / F.nullif(F.col("n_rows"), F.lit(0))).alias("null_pct"),
+        F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"))
 
 
 def data_profiling_report(spark: SparkSession, data_dir: str) -> DataFrame:
