@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,10 @@ from riskframe.operators import encode
 from riskframe.operators import history as H
 from riskframe.operators.reshape import melt
 from riskframe.plans.common import write_case_sensitive
-from riskframe.session import output_path
+from riskframe.session import output_path, shared_root
 from riskframe.sources.tables import (HISTORY_PREFIXES, KEY, LABEL, applicants, is_numeric,
-                                      is_string, load, q, schema_of, string_columns)
+                                      is_string, load, q, schema_of, string_columns,
+                                      table_path)
 
 _APPLICANTS_SQL = """
     SELECT *, TRUE AS is_train FROM application_train
@@ -387,10 +389,43 @@ def read_feature_table(spark: SparkSession, path: str, names: list[str]) -> Data
     return spark.read.parquet(path).toDF(KEY, "is_train", LABEL, *names)
 
 
+def _input_signature(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
+    """Hash of the input files' paths, sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for t in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        parts.append(f"{path}|{summary.getLength()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
+
+FEATURE_INPUTS = ["application_train", "application_test", *HISTORY_PREFIXES]
+
+
 def applicant_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """Build, write and read back the wide feature table (lineage cut at the write)."""
-    path, names = write_feature_table(spark, data_dir)
-    return read_feature_table(spark, path, names), names
+    """The wide feature table, built and written once per set of input files, then reused.
+
+    Later jobs (selection, modelling, serving) read the written table, so the
+    rollups run once and every later plan starts from files, not lineage.
+    """
+    root = f"{shared_root(spark)}/riskframe-cache/features-" \
+           f"{_input_signature(spark, data_dir, FEATURE_INPUTS)}"
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{root}/names/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(marker):
+        wide, names = build_feature_table(spark, data_dir)
+        write_case_sensitive(spark, wide.toDF(KEY, "is_train", LABEL,
+                                              *[f"f{i}" for i in range(len(names))]),
+                             f"{root}/table")
+        spark.createDataFrame(list(enumerate(names)), "position int, name string").coalesce(1) \
+            .write.parquet(f"{root}/names")
+    names = [r["name"] for r in spark.read.parquet(f"{root}/names").orderBy("position").collect()]
+    return read_feature_table(spark, f"{root}/table", names), names
 
 
 def applicant_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
