@@ -105,6 +105,8 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     The file stream source lists a folder for new files; a table stored as one
     file is matched by a pattern that names exactly that file.
     """
+    if any(ch in path for ch in "*?[{"):
+        return path
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
