@@ -18,7 +18,8 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 
 def build_session(app_name: str = "riskframe", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None
+                  ) -> SparkSession:
     """Return a session with the settings the library relies on.
 
     ANSI mode stays on (divisions use ``try_divide``), timestamps are read in UTC,
@@ -37,6 +38,8 @@ def build_session(app_name: str = "riskframe", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 

@@ -12,7 +12,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(app_name="riskframe-tests", master="local[4]", shuffle_partitions=8)
+    session = build_session(app_name="riskframe-tests", master="local[4]", shuffle_partitions=8,
+                            driver_memory="6g")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskframe-tests-"))
     session.sparkContext.setLogLevel("ERROR")
