@@ -176,13 +176,16 @@ def kde_grid(values: DataFrame, group_cols: list[str], value_col: str, points: i
         F.count(q(value_col)).alias("_n"), F.stddev_samp(q(value_col)).alias("_s"))
     stats = stats.where((F.col("_n") >= 2) & (F.col("_s") > 0)).withColumn(
         "_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    rng = values.agg(F.min(q(value_col)).alias("_lo"), F.max(q(value_col)).alias("_hi"))
-    grid = rng.select(F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_p", "grid_index")
-                      ).drop("_p").crossJoin(rng).select(
-        "grid_index", (F.col("_lo") + F.col("grid_index") * (F.col("_hi") - F.col("_lo"))
-                       / F.lit(points - 1)).alias("x"))
-    # group statistics and the grid are both bounded (groups, points), so broadcast them
-    joined = values.join(F.broadcast(stats), group_cols).crossJoin(F.broadcast(grid))
+    rng = values.agg(F.min(q(value_col)).alias("lo"), F.max(q(value_col)).alias("hi")).first()
+    lo, hi = rng["lo"], rng["hi"]
+    if lo is None:
+        lo = hi = 0.0
+    grid = F.array(*[F.struct(F.lit(i).alias("grid_index"),
+                              F.lit(lo + i * (hi - lo) / (points - 1)).alias("x"))
+                     for i in range(points)])
+    # group statistics are bounded by the number of groups, so broadcast them
+    joined = values.join(F.broadcast(stats), group_cols).select(
+        "*", F.explode(grid).alias("_g")).select("*", "_g.grid_index", "_g.x")
     z = (F.col("x") - q(value_col)) / F.col("_h")
     dens = joined.groupBy(*group_cols, "grid_index", "x", "_n", "_h").agg(
         F.sum(F.exp(-0.5 * z * z)).alias("_k"))

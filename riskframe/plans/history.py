@@ -198,13 +198,11 @@ def key_relationship_check(spark: SparkSession, data_dir: str) -> DataFrame:
     for t, c in CONTRACT_KEYS.items():
         pairs = (load(spark, data_dir, t).select(q(KEY).alias("a"), q(c).alias("b"))
                  .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct())
-        ab = pairs.groupBy("a").count().agg(F.max("count").alias("max_b_per_a"))
-        ba = pairs.groupBy("b").count().agg(F.max("count").alias("max_a_per_b"))
-        parts.append(ab.crossJoin(ba).select(
-            F.lit(t).alias("table_name"), F.lit(KEY).alias("col_a"), F.lit(c).alias("col_b"),
-            F.coalesce("max_b_per_a", F.lit(0)).cast("long").alias("max_b_per_a"),
-            F.coalesce("max_a_per_b", F.lit(0)).cast("long").alias("max_a_per_b")))
-    out = reduce(DataFrame.unionByName, parts)
+        ab = pairs.groupBy("a").count().agg(F.max("count").alias("m")).first()["m"] or 0
+        ba = pairs.groupBy("b").count().agg(F.max("count").alias("m")).first()["m"] or 0
+        parts.append((t, KEY, c, int(ab), int(ba)))
+    out = spark.createDataFrame(parts, "table_name string, col_a string, col_b string, "
+                                       "max_b_per_a long, max_a_per_b long")
     return out.withColumn("one_to_one", (F.col("max_b_per_a") == 1) & (F.col("max_a_per_b") == 1))
 
 

@@ -217,13 +217,11 @@ def duplicate_row_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for t in DATA_TABLES:
         raw = read_raw(spark, data_dir, t)
-        total = raw.agg(F.count(F.lit(1)).alias("n_rows"))
-        distinct = raw.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
-        parts.append(total.crossJoin(distinct).select(
-            F.lit(t).alias("table_name"), F.col("n_rows").cast("long"),
-            F.col("n_distinct_rows").cast("long"),
-            (F.col("n_rows") - F.col("n_distinct_rows")).cast("long").alias("n_repeats")))
-    return reduce(DataFrame.unionByName, parts)
+        n_rows = raw.count()
+        n_distinct = raw.distinct().count()
+        parts.append((t, n_rows, n_distinct, n_rows - n_distinct))
+    return spark.createDataFrame(parts, "table_name string, n_rows long, n_distinct_rows long, "
+                                        "n_repeats long")
 
 
 DUPLICATE_ROW_DETECTION_SQL = "\nUNION ALL\n".join(
@@ -428,9 +426,9 @@ def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     long = melt(train, [], cols, "string", "column_name", "value")
     counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n"))
-    total = train.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(total).select(
-        "column_name", "value", F.col("n").cast("long"), (F.col("n") / F.col("_total")).alias("share"))
+    total = train.count()
+    return counts.select("column_name", "value", F.col("n").cast("long"),
+                         (F.col("n") / F.lit(total)).alias("share"))
 
 
 def _value_freq_sql() -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.ml.scorer import reference_scorer
@@ -131,19 +131,18 @@ def equal_width_histogram(spark: SparkSession, data_dir: str, bins: int = 10) ->
     parts = []
     for c in HISTOGRAM_COLUMNS:
         vals = train.select(q(c).cast("double").alias("x")).where(F.col("x").isNotNull())
-        rng = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-        start, width, _ = S.equal_width_edges(F.col("lo"), F.col("hi"), bins)
-        rng = rng.select(start.alias("start"), width.alias("width")).where(
-            F.col("start").isNotNull())
-        counts = vals.crossJoin(F.broadcast(rng)).select(
-            S.equal_width_bin(F.col("x"), F.col("start"), F.col("width"), bins).alias("bin")
-        ).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-        grid = rng.select("start", "width", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))
-                          .alias("bin"))
+        rng = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+        if rng["lo"] is None:
+            continue
+        lo, hi = rng["lo"], rng["hi"]
+        start, width = (lo - 0.5, 1.0 / bins) if lo == hi else (lo, (hi - lo) / bins)
+        counts = vals.select(S.equal_width_bin(F.col("x"), F.lit(start), F.lit(width), bins)
+                             .alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+        grid = spark.createDataFrame([(i,) for i in range(bins)], "bin int")
         parts.append(grid.join(counts, "bin", "left").select(
             F.lit(c).alias("column_name"), F.col("bin").cast("int"),
-            (F.col("start") + F.col("bin") * F.col("width")).alias("lower"),
-            (F.col("start") + (F.col("bin") + 1) * F.col("width")).alias("upper"),
+            (F.lit(start) + F.col("bin") * F.lit(width)).alias("lower"),
+            (F.lit(start) + (F.col("bin") + 1) * F.lit(width)).alias("upper"),
             F.coalesce("n", F.lit(0)).cast("long").alias("n")))
     return reduce(DataFrame.unionByName, parts)
 
@@ -257,13 +256,17 @@ def pairwise_binned_density(spark: SparkSession, data_dir: str, bins: int = 20)
     """2-D equal-width bin counts per pair of amounts and label, non-empty cells only."""
     train = load(spark, data_dir, "application_train")
     rng = train.agg(*[x for c in DENSITY_COLUMNS for x in
-                      (F.min(q(c)).alias(f"lo_{c}"), F.max(q(c)).alias(f"hi_{c}"))])
+                      (F.min(q(c)).alias(f"lo_{c}"), F.max(q(c)).alias(f"hi_{c}"))]).first()
     binned_cols = []
     for c in DENSITY_COLUMNS:
-        start, width, _ = S.equal_width_edges(F.col(f"lo_{c}"), F.col(f"hi_{c}"), bins)
+        lo, hi = rng[f"lo_{c}"], rng[f"hi_{c}"]
+        if lo is None:
+            binned_cols.append(F.lit(None).cast("int").alias(f"b_{c}"))
+            continue
+        start, width = (lo - 0.5, 1.0 / bins) if lo == hi else (lo, (hi - lo) / bins)
         binned_cols.append(F.when(q(c).isNotNull(), S.equal_width_bin(
-            q(c).cast("double"), start, width, bins)).alias(f"b_{c}"))
-    binned = train.crossJoin(F.broadcast(rng)).select(q(LABEL), *binned_cols)
+            q(c).cast("double"), F.lit(start), F.lit(width), bins)).alias(f"b_{c}"))
+    binned = train.select(q(LABEL), *binned_cols)
     cols = sorted(DENSITY_COLUMNS)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     entries = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
@@ -420,14 +423,15 @@ FROM {_SCORED_SQL}
 def class_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     """(label, n, balanced_weight, positive_weight) per label value present."""
     counts = df.groupBy(q(label)).agg(F.count(F.lit(1)).alias("n"))
-    tot = counts.agg(F.sum("n").alias("_all"), F.count(F.lit(1)).alias("_k"),
-                     F.sum(F.when(q(label) == 0, F.col("n"))).alias("_neg"),
-                     F.sum(F.when(q(label) == 1, F.col("n"))).alias("_pos"))
-    return counts.crossJoin(tot).select(
+    w = Window.partitionBy()
+    # the window runs over the grouped counts: one row per label value
+    neg = F.sum(F.when(q(label) == 0, F.col("n"))).over(w)
+    pos = F.sum(F.when(q(label) == 1, F.col("n"))).over(w)
+    return counts.select(
         q(label).cast("int").alias(label), F.col("n").cast("long"),
-        (F.col("_all") / (F.col("_k") * F.col("n"))).alias("balanced_weight"),
-        F.when(F.col("_pos").isNull(), F.lit(None).cast("double"))
-        .otherwise(F.coalesce(F.col("_neg"), F.lit(0)) / F.col("_pos")).alias("positive_weight"))
+        (F.sum("n").over(w) / (F.count(F.lit(1)).over(w) * F.col("n"))).alias("balanced_weight"),
+        F.when(pos.isNull(), F.lit(None).cast("double"))
+        .otherwise(F.coalesce(neg, F.lit(0)) / pos).alias("positive_weight"))
 
 
 def class_weight_table(spark: SparkSession, data_dir: str) -> DataFrame:
