@@ -182,6 +182,26 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return normalise_nan(read_raw(spark, data_dir, name))
 
 
+def read_csv(spark: SparkSession, path: str, name: str | None = None, encoding: str = "UTF-8",
+             drop_index: bool = False) -> DataFrame:
+    """Read a header CSV, with the declared schema of table ``name`` when given.
+
+    Without a name the types are inferred (for exploration only). A leading
+    unnamed index column, as some exports carry, can be dropped. NaN becomes NULL.
+    """
+    reader = spark.read.option("header", True).option("encoding", encoding)
+    if name is not None and not drop_index:
+        df = reader.schema(schema_of(name)).csv(path)
+    else:
+        df = reader.option("inferSchema", True).csv(path)
+        if drop_index:
+            df = df.drop(df.columns[0])
+        if name is not None:
+            df = df.select(*[q(f.name).cast(f.dataType).alias(f.name)
+                             for f in schema_of(name).fields])
+    return normalise_nan(df)
+
+
 def applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """application_train ∪ application_test with an ``is_train`` flag.
 
