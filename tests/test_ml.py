@@ -41,8 +41,21 @@ def test_smote_balances_and_interpolates(spark):
         x = mins[r.source_id]
         others = sorted((np.linalg.norm(v - x), k) for k, v in mins.items() if k != r.source_id)[:3]
         p = np.array([r.a, r.b])
-        assert any(np.allclose(np.cross(mins[k] - x, p - x), 0, atol=1e-9)
-                   and np.dot(p - x, mins[k] - x) >= -1e-12 for _, k in others)
+        def on_segment(z):
+            d, e = z - x, p - x
+            return abs(d[0] * e[1] - d[1] * e[0]) < 1e-9 and np.dot(e, d) >= -1e-12
+        assert any(on_segment(mins[k]) for _, k in others)
+
+
+def test_smote_with_copies_of_one_row(spark):
+    # a third of the minority rows are copies of one row: their neighbours are the copies
+    rows = [(i, 1, 1.0, 1.0) for i in range(10)] + [(10 + i, 1, float(i), 5.0) for i in range(20)]
+    rows += [(100 + i, 0, float(i), -3.0) for i in range(70)]
+    df = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, a double, b double")
+    out = smote(df, "SK_ID_CURR", ["a", "b"], "TARGET", k=5, seed=3).toPandas()
+    assert (out.TARGET == 1).sum() == (out.TARGET == 0).sum() == 70
+    from_copies = out[out.synthetic & (out.source_id < 10)]
+    assert len(from_copies) > 0 and (from_copies.a == 1.0).all() and (from_copies.b == 1.0).all()
 
 
 def test_isolation_forest_ranks_planted_outliers_first(spark):
