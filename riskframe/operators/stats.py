@@ -140,11 +140,12 @@ def cramers_v(counts: DataFrame) -> DataFrame:
     cells = grid.withColumn("_c", F.pow(diff - yates, 2) / e)
     chi = cells.groupBy(*pair, "total", "r", "k").agg(F.sum("_c").alias("chi2"))
     n, r, k = F.col("total").cast("double"), F.col("r").cast("double"), F.col("k").cast("double")
-    phi2 = F.greatest(F.lit(0.0), F.col("chi2") / n - (k - 1) * (r - 1) / (n - 1))
-    rc = r - F.pow(r - 1, 2) / (n - 1)
-    kc = k - F.pow(k - 1, 2) / (n - 1)
+    phi2 = F.greatest(F.lit(0.0), F.col("chi2") / n - F.try_divide((k - 1) * (r - 1), n - 1))
+    rc = r - F.try_divide(F.pow(r - 1, 2), n - 1)
+    kc = k - F.try_divide(F.pow(k - 1, 2), n - 1)
     den = F.least(kc - 1, rc - 1)
-    v = F.when((F.col("r") < 2) | (F.col("k") < 2) | (n < 2) | (den <= 0), F.lit(None)
+    v = F.when((F.col("r") < 2) | (F.col("k") < 2) | (n < 2) | F.coalesce(den <= 0, F.lit(True)),
+               F.lit(None)
                ).otherwise(F.round(F.sqrt(phi2 / den), 4))
     return chi.select(*pair, "chi2", v.cast("double").alias("cramers_v"))
 
