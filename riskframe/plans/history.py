@@ -405,12 +405,13 @@ FEATURE_INPUTS = ["application_train", "application_test", *HISTORY_PREFIXES]
 
 
 def applicant_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """The wide feature table, built and written once per set of input files, then reused.
+    """The wide feature table, built and written once per application and set of input
+    files, then reused.
 
     Later jobs (selection, modelling, serving) read the written table, so the
     rollups run once and every later plan starts from files, not lineage.
     """
-    root = f"{shared_root(spark)}/riskframe-cache/features-" \
+    root = f"{shared_root(spark)}/riskframe-cache/{spark.sparkContext.applicationId}/features-" \
            f"{_input_signature(spark, data_dir, FEATURE_INPUTS)}"
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{root}/names/_SUCCESS")
