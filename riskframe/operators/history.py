@@ -52,6 +52,37 @@ def fit_levels(df: DataFrame, columns: list[str],
     return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in levels.items()}
 
 
+def fit_levels_many(tables: dict[str, tuple[DataFrame, list[str]]],
+                    max_levels: int = MAX_LEVELS_PER_COLUMN) -> dict[str, dict[str, list[str]]]:
+    """``fit_levels`` for several tables in one distributed pass (two small collects)."""
+    parts = []
+    for name, (df, cols) in tables.items():
+        if cols:
+            parts.append(df.select(*[q(c) for c in cols])
+                         .unpivot([], [q(c) for c in cols], "column_name", "level")
+                         .where(F.col("level").isNotNull())
+                         .select(F.lit(name).alias("table_name"), "column_name", "level"))
+    out: dict[str, dict[str, list[str]]] = {n: {c: [] for c in cols}
+                                             for n, (_, cols) in tables.items()}
+    if not parts:
+        return out
+    union = parts[0]
+    for extra in parts[1:]:
+        union = union.unionByName(extra)
+    distinct = union.distinct().persist()
+    sizes = distinct.groupBy("table_name", "column_name").count().collect()
+    too_big = [(r["table_name"], r["column_name"], r["count"]) for r in sizes
+               if r["count"] > max_levels]
+    if too_big:
+        distinct.unpersist()
+        raise ValueError(f"too many levels to encode: {too_big}")
+    for row in distinct.collect():
+        out[row["table_name"]][row["column_name"]].append(row["level"])
+    distinct.unpersist()
+    return {n: {c: sorted(v, key=lambda t: t.encode("utf-8")) for c, v in cols.items()}
+            for n, cols in out.items()}
+
+
 def mean_aggs(columns: list[str], prefix: str) -> list[Column]:
     return [F.avg(q(c)).alias(prefix + c) for c in columns]
 

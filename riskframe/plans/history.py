@@ -329,7 +329,12 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     apps = applicants(spark, data_dir)
     app_numeric = [f.name for f in apps.schema.fields
                    if is_numeric(f.dataType) and f.name not in (KEY, LABEL)]
-    onehot_levels = encode.fit_one_hot(train, string_columns(train, exclude=tuple(X.YES_NO_FLAGS)))
+    children = {t: load(spark, data_dir, t) for t in HISTORY_PREFIXES}
+    vocab = H.fit_levels_many({
+        "application_train": (train, string_columns(train, exclude=tuple(X.YES_NO_FLAGS))),
+        **{t: (df, H.string_feature_columns(df)) for t, df in children.items()}})
+    # one-hot indicators drop the first sorted level
+    onehot_levels = {c: v[1:] for c, v in vocab["application_train"].items()}
     ratios = X.application_ratios()
     app_exprs = []
     for c in app_numeric:
@@ -347,8 +352,8 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     history_names: list[str] = []
     rollups = []
     for table, prefix in HISTORY_PREFIXES.items():
-        child = load(spark, data_dir, table)
-        levels = H.fit_levels(child, H.string_feature_columns(child))
+        child = children[table]
+        levels = vocab[table]
         extra = []
         if table == "bureau":
             extra = H.bureau_extra_aggs()
