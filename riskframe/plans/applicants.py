@@ -217,6 +217,19 @@ def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return melt(wide, [KEY], names, "int", "feature", "value")
 
 
+def _one_hot_sql() -> str:
+    from riskframe.sources.tables import is_string, schema_of
+    cols = [f.name for f in schema_of("application_train").fields
+            if is_string(f.dataType) and f.name not in ONE_HOT_EXCLUDE]
+    parts = []
+    for c in cols:
+        parts.append(f"""
+SELECT a.SK_ID_CURR, '{c}_' || l.lv AS feature, coalesce((a.{c} = l.lv)::INTEGER, 0) AS value
+FROM a, (SELECT DISTINCT {c} AS lv FROM application_train WHERE {c} IS NOT NULL
+         AND {c} > (SELECT min({c}) FROM application_train)) l""")
+    return f"WITH a AS ({_APPLICANTS_SQL})" + "\nUNION ALL\n".join(parts)
+
+
 def ordinal_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions in the fixed level lists; an unlisted value fails the job."""
     apps = applicants(spark, data_dir)
@@ -224,6 +237,8 @@ def ordinal_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
                                  for c, lv in encode.ORDINAL_LEVELS.items()])
 
 
+ONE_HOT_ENCODING_SQL = _one_hot_sql()
+
 ORDINAL_ENCODING_SQL = f"""
 WITH a AS ({_APPLICANTS_SQL})
 SELECT SK_ID_CURR,

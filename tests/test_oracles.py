@@ -27,6 +27,7 @@ CASES = [
     (A.credit_decision, A.CREDIT_DECISION_SQL),
     (A.refusal_reason_codes, A.REFUSAL_REASON_CODES_SQL),
     (A.score_by_id, A.SCORE_BY_ID_SQL),
+    (A.one_hot_encoding, A.ONE_HOT_ENCODING_SQL),
     (A.ordinal_encoding, A.ORDINAL_ENCODING_SQL),
     (A.standard_scaling, A.STANDARD_SCALING_SQL),
     (A.median_imputation, A.MEDIAN_IMPUTATION_SQL),
