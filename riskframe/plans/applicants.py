@@ -369,6 +369,28 @@ def mode_imputation(spark: SparkSession, data_dir: str, max_levels: int = 100) -
               "n_filled_train long, n_filled_test long")
 
 
+def _mode_sql() -> str:
+    from riskframe.sources.tables import is_string, schema_of
+    parts = []
+    for f in schema_of("application_train").fields:
+        c = f.name
+        if c in (KEY, LABEL):
+            continue
+        mode = (f"(SELECT {c} FROM application_train WHERE {c} IS NOT NULL GROUP BY {c} "
+                f"ORDER BY count(*) DESC, {c} LIMIT 1)")
+        text, number = ((mode, "NULL::DOUBLE") if is_string(f.dataType)
+                        else ("NULL::VARCHAR", f"{mode}::DOUBLE"))
+        parts.append(
+            f"SELECT '{c}' AS column_name, {text} AS fill_text, {number} AS fill_number, "
+            f"(SELECT count(*) FROM application_train WHERE {c} IS NULL)::BIGINT AS n_filled_train, "
+            f"(SELECT count(*) FROM application_test WHERE {c} IS NULL)::BIGINT AS n_filled_test "
+            f"WHERE (SELECT count(DISTINCT {c}) FROM application_train) BETWEEN 1 AND 100")
+    return "\nUNION ALL\n".join(parts)
+
+
+MODE_IMPUTATION_SQL = _mode_sql()
+
+
 # --- splits and samples --------------------------------------------------------------
 
 def split_column(key: str = KEY, seed: int = 42, test_share: float = 0.2):

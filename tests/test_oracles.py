@@ -31,6 +31,7 @@ CASES = [
     (A.ordinal_encoding, A.ORDINAL_ENCODING_SQL),
     (A.standard_scaling, A.STANDARD_SCALING_SQL),
     (A.median_imputation, A.MEDIAN_IMPUTATION_SQL),
+    (A.mode_imputation, A.MODE_IMPUTATION_SQL),
     (A.train_validation_split, A.TRAIN_VALIDATION_SPLIT_SQL),
     (H.bureau_credit_summary, H.BUREAU_CREDIT_SUMMARY_SQL),
     (H.history_numeric_means, H.HISTORY_NUMERIC_MEANS_SQL),
