@@ -440,3 +440,73 @@ def applicant_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     long = melt(stored, [KEY, "is_train"], positional, "double", "_pos", "value")
     mapping = F.create_map(*[x for p, n in zip(positional, names) for x in (F.lit(p), F.lit(n))])
     return long.select(q(KEY), "is_train", mapping[F.col("_pos")].alias("feature"), "value")
+
+
+def _feature_table_sql() -> str:
+    """DuckDB statement of the long-form applicant feature table."""
+    from riskframe.plans.applicants import ONE_HOT_EXCLUDE
+    app = schema_of("application_train")
+    parts = []
+    for f in app.fields:
+        c = f.name
+        if c in (KEY, LABEL):
+            continue
+        if is_numeric(f.dataType):
+            v = (f"CASE WHEN {c} = 365243 THEN NULL ELSE {c} END" if c == "DAYS_EMPLOYED" else c)
+            parts.append(f"SELECT SK_ID_CURR, is_train, '{c}' AS feature, ({v})::DOUBLE AS value "
+                         f"FROM a")
+    for c, (yes, no) in X.YES_NO_FLAGS.items():
+        parts.append(f"SELECT SK_ID_CURR, is_train, '{c}', (CASE {c} WHEN '{yes}' THEN 1 "
+                     f"WHEN '{no}' THEN 0 END)::DOUBLE FROM a")
+    for f in app.fields:
+        c = f.name
+        if is_string(f.dataType) and c not in ONE_HOT_EXCLUDE:
+            parts.append(f"SELECT a.SK_ID_CURR, a.is_train, '{c}_' || l.lv, "
+                         f"coalesce((a.{c} = l.lv)::DOUBLE, 0) FROM a, (SELECT DISTINCT {c} AS lv "
+                         f"FROM application_train WHERE {c} > (SELECT min({c}) FROM "
+                         f"application_train)) l")
+    emp = "CASE WHEN DAYS_EMPLOYED = 365243 THEN NULL ELSE DAYS_EMPLOYED END"
+    ratios = {
+        "Credit_flag": "coalesce(AMT_INCOME_TOTAL > AMT_CREDIT, FALSE)::DOUBLE",
+        "Percent_Days_employed": f"100.0 * (({emp})::DOUBLE / NULLIF(DAYS_BIRTH::DOUBLE, 0))",
+        "Annuity_as_percent_income": "100.0 * (AMT_ANNUITY / NULLIF(AMT_INCOME_TOTAL, 0))",
+        "Credit_as_percent_income": "100.0 * (AMT_CREDIT / NULLIF(AMT_INCOME_TOTAL, 0))",
+    }
+    for name, expr in ratios.items():
+        parts.append(f"SELECT SK_ID_CURR, is_train, '{name}', {expr} FROM a")
+    for table, prefix in HISTORY_PREFIXES.items():
+        src = f"({_nan_free_sql(table)})"
+        for f in schema_of(table).fields:
+            c = f.name
+            if is_numeric(f.dataType) and c not in H.ID_COLUMNS:
+                parts.append(f"SELECT a.SK_ID_CURR, a.is_train, '{prefix}{c}', coalesce(g.v, 0) "
+                             f"FROM a LEFT JOIN (SELECT SK_ID_CURR, avg({c}) AS v FROM {src} "
+                             f"GROUP BY 1) g USING (SK_ID_CURR)")
+            elif is_string(f.dataType):
+                parts.append(f"""SELECT a.SK_ID_CURR, a.is_train, '{prefix}{c}_' || l.lv,
+  coalesce(k.n::DOUBLE / t.total, 0)
+FROM a CROSS JOIN (SELECT DISTINCT "{c}" AS lv FROM {table} WHERE "{c}" IS NOT NULL) l
+LEFT JOIN (SELECT SK_ID_CURR, count(*) AS total FROM {table} GROUP BY 1) t USING (SK_ID_CURR)
+LEFT JOIN (SELECT SK_ID_CURR, "{c}" AS lv, count(*) AS n FROM {table} GROUP BY ALL) k
+  ON k.SK_ID_CURR = a.SK_ID_CURR AND k.lv = l.lv""")
+    b = f"({_nan_free_sql('bureau')})"
+    extras = {
+        "BUREAU_LOAN_COUNT": f"SELECT SK_ID_CURR, count(SK_ID_BUREAU) AS v FROM {b} GROUP BY 1",
+        "BUREAU_LOAN_TYPES": f"SELECT SK_ID_CURR, count(DISTINCT CREDIT_TYPE) AS v FROM {b} "
+                             f"GROUP BY 1",
+        "DEBT_CREDIT_RATIO": f"SELECT SK_ID_CURR, coalesce(sum(coalesce(AMT_CREDIT_SUM_DEBT, 0)) / "
+                             f"NULLIF(sum(coalesce(AMT_CREDIT_SUM, 0)), 0), 0) AS v FROM {b} "
+                             f"GROUP BY 1",
+        "OVERDUE_DEBT_RATIO": f"SELECT SK_ID_CURR, coalesce(sum(coalesce(AMT_CREDIT_SUM_OVERDUE, 0))"
+                              f" / NULLIF(sum(coalesce(AMT_CREDIT_SUM_DEBT, 0)), 0), 0) AS v "
+                              f"FROM {b} GROUP BY 1",
+        "PREV_APP_COUNT": "SELECT SK_ID_CURR, count(*) AS v FROM previous_application GROUP BY 1",
+    }
+    for name, sub in extras.items():
+        parts.append(f"SELECT a.SK_ID_CURR, a.is_train, '{name}', coalesce(g.v, 0)::DOUBLE "
+                     f"FROM a LEFT JOIN ({sub}) g USING (SK_ID_CURR)")
+    body = "\nUNION ALL\n".join(parts)
+    return f"WITH a AS ({_APPLICANTS_SQL}) SELECT * FROM ({body}) t(SK_ID_CURR, is_train, feature, value)"
+
+
+APPLICANT_FEATURE_TABLE_SQL = _feature_table_sql()

@@ -39,6 +39,7 @@ CASES = [
     (H.history_row_counts, H.HISTORY_ROW_COUNTS_SQL),
     (H.key_relationship_check, H.KEY_RELATIONSHIP_CHECK_SQL),
     (H.orphan_history_rows, H.ORPHAN_HISTORY_ROWS_SQL),
+    (H.applicant_feature_table, H.APPLICANT_FEATURE_TABLE_SQL),
     (P.column_type_inventory, P.COLUMN_TYPE_INVENTORY_SQL),
     (P.data_profiling_report, P.DATA_PROFILING_REPORT_SQL),
     (P.table_profile, P.TABLE_PROFILE_SQL),
