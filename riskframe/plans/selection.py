@@ -51,6 +51,69 @@ def monotonic_woe_binning(spark: SparkSession, data_dir: str, max_bins: int = 20
     return persist_result(spark, table, "woe-monotonic")
 
 
+def _woe_sql(bins: str) -> str:
+    """Complete a DuckDB bin table (VAR_NAME, BIN, LEVEL, MIN_VALUE, MAX_VALUE, COUNT, EVENT)."""
+    return f"""
+c AS (SELECT *, COUNT - EVENT AS NONEVENT,
+        EVENT::DOUBLE / NULLIF(sum(EVENT) OVER (PARTITION BY VAR_NAME), 0) AS DIST_EVENT,
+        (COUNT - EVENT)::DOUBLE / NULLIF(sum(COUNT - EVENT) OVER (PARTITION BY VAR_NAME), 0)
+          AS DIST_NON_EVENT FROM ({bins})),
+d AS (SELECT *, CASE WHEN EVENT > 0 AND NONEVENT > 0 THEN ln(DIST_EVENT / DIST_NON_EVENT)
+                ELSE 0 END AS WOE FROM c)
+SELECT VAR_NAME, BIN::INTEGER AS BIN, LEVEL::VARCHAR AS LEVEL, MIN_VALUE::DOUBLE AS MIN_VALUE,
+  MAX_VALUE::DOUBLE AS MAX_VALUE, COUNT::BIGINT AS COUNT, EVENT::BIGINT AS EVENT,
+  EVENT::DOUBLE / COUNT AS EVENT_RATE, NONEVENT::BIGINT AS NONEVENT,
+  NONEVENT::DOUBLE / COUNT AS NON_EVENT_RATE, DIST_EVENT, DIST_NON_EVENT, WOE,
+  sum(CASE WHEN EVENT > 0 AND NONEVENT > 0 THEN (DIST_EVENT - DIST_NON_EVENT) * WOE ELSE 0 END)
+    OVER (PARTITION BY VAR_NAME) AS IV
+FROM d
+"""
+
+
+def _monotonic_woe_sql(max_bins: int = 20) -> str:
+    from riskframe.sources.tables import schema_of
+    parts = []
+    for f in schema_of("application_train").fields:
+        c = f.name
+        if c in (KEY, LABEL) or not is_numeric(f.dataType):
+            continue
+        x = f'(CASE WHEN isnan("{c}"::DOUBLE) THEN NULL ELSE "{c}"::DOUBLE END)'
+        parts.append(f"SELECT '{c}' AS var, {x} AS x, TARGET AS y FROM application_train "
+                     f"WHERE (SELECT count(DISTINCT {x}) + max(({x} IS NULL)::INTEGER) "
+                     f"FROM application_train) > 2")
+    body = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH la AS ({body}),
+l AS (SELECT * FROM la WHERE x IS NOT NULL),
+s AS (SELECT var, count(*) AS n, list_sort(list(x)) AS vs FROM l GROUP BY var),
+cand AS (SELECT s.var, r.nb, list_transform(range(0, r.nb + 1),
+           lambda i: vs[((s.n - 1) * i // r.nb) + 1]) AS edges
+         FROM s, range(2, {max_bins + 1}) r(nb)),
+fb AS (SELECT var, list_sort(list_distinct(edges)) AS e FROM cand WHERE nb = 2),
+allc AS (SELECT var, nb, edges FROM cand WHERE len(list_distinct(edges)) = len(edges)
+         UNION ALL
+         SELECT var, 0, CASE WHEN len(e) = 2 THEN list_sort(list_distinct([1.0, e[1] / 2, e[1], e[2]]))
+                             ELSE e END FROM fb),
+b AS (SELECT allc.var, allc.nb, len(list_filter(edges[2:len(edges) - 1], lambda e: e < l.x)) AS bin,
+             l.x, l.y FROM allc JOIN l USING (var)),
+g AS (SELECT var, nb, bin, count(*) AS cnt, sum(y) AS ev, min(x) AS mn, max(x) AS mx FROM b
+      GROUP BY ALL),
+m AS (SELECT var, nb, count(*) AS k, min(st) AS lo, max(st) AS hi FROM (
+        SELECT var, nb, sign(ev * lag(cnt) OVER w - lag(ev) OVER w * cnt) AS st FROM g
+        WINDOW w AS (PARTITION BY var, nb ORDER BY bin)) GROUP BY var, nb),
+best AS (SELECT s.var, coalesce(max(m.nb) FILTER (WHERE m.nb > 0 AND m.k >= 2 AND
+           ((m.lo > 0 AND m.hi > 0) OR (m.lo < 0 AND m.hi < 0))), 0) AS nb
+         FROM s LEFT JOIN m USING (var) GROUP BY s.var),
+bins AS (SELECT g.var AS VAR_NAME, g.bin AS BIN, NULL AS LEVEL, g.mn AS MIN_VALUE, g.mx AS MAX_VALUE,
+                g.cnt AS COUNT, g.ev AS EVENT FROM g JOIN best USING (var, nb)
+         UNION ALL
+         SELECT var, -1, NULL, NULL, NULL, count(*), sum(y) FROM la WHERE x IS NULL GROUP BY var),
+{_woe_sql("SELECT * FROM bins")}"""
+
+
+MONOTONIC_WOE_BINNING_SQL = _monotonic_woe_sql()
+
+
 def categorical_woe_binning(spark: SparkSession, data_dir: str) -> DataFrame:
     """WoE table with one bin per value for string and two-valued columns; written."""
     train = load(spark, data_dir, "application_train")
@@ -199,3 +262,12 @@ def top_k_mi_features(spark: SparkSession, data_dir: str, k: int = 100) -> DataF
         KEY, *[names[i] for i in chosen])
     write_case_sensitive(spark, selected, output_path(spark, "mi-selected-features"))
     return ranked
+
+
+INFORMATION_VALUE_RANKING_SQL = f"""
+SELECT VAR_NAME, method, count(*)::INTEGER AS n_bins, max(IV) AS IV FROM (
+  SELECT *, 'monotonic' AS method FROM ({MONOTONIC_WOE_BINNING_SQL})
+  UNION ALL
+  SELECT *, 'categorical' AS method FROM ({CATEGORICAL_WOE_BINNING_SQL}))
+GROUP BY VAR_NAME, method
+"""
