@@ -81,9 +81,13 @@ def _monotonic_woe_sql(max_bins: int = 20) -> str:
         parts.append(f"SELECT '{c}' AS var, {x} AS x, TARGET AS y FROM application_train "
                      f"WHERE (SELECT count(DISTINCT {x}) + max(({x} IS NULL)::INTEGER) "
                      f"FROM application_train) > 2")
-    body = "\nUNION ALL\n".join(parts)
-    return f"""
-WITH la AS ({body}),
+    return "WITH " + _monotonic_ctes("\nUNION ALL\n".join(parts), max_bins) + \
+        _woe_sql("SELECT * FROM bins")
+
+
+def _monotonic_ctes(long_sql: str, max_bins: int = 20) -> str:
+    """CTEs ending in ``bins`` (the chosen monotonic bins) over a long table (var, x, y)."""
+    return f"""la AS ({long_sql}),
 l AS (SELECT * FROM la WHERE x IS NOT NULL),
 s AS (SELECT var, count(*) AS n, list_sort(list(x)) AS vs FROM l GROUP BY var),
 cand AS (SELECT s.var, r.nb, list_transform(range(0, r.nb + 1),
@@ -108,7 +112,7 @@ bins AS (SELECT g.var AS VAR_NAME, g.bin AS BIN, NULL AS LEVEL, g.mn AS MIN_VALU
                 g.cnt AS COUNT, g.ev AS EVENT FROM g JOIN best USING (var, nb)
          UNION ALL
          SELECT var, -1, NULL, NULL, NULL, count(*), sum(y) FROM la WHERE x IS NULL GROUP BY var),
-{_woe_sql("SELECT * FROM bins")}"""
+"""
 
 
 MONOTONIC_WOE_BINNING_SQL = _monotonic_woe_sql()
@@ -271,3 +275,31 @@ SELECT VAR_NAME, method, count(*)::INTEGER AS n_bins, max(IV) AS IV FROM (
   SELECT *, 'categorical' AS method FROM ({CATEGORICAL_WOE_BINNING_SQL}))
 GROUP BY VAR_NAME, method
 """
+
+
+def _iv_selection_sql() -> str:
+    """DuckDB WoE bins of every feature of the training rows of the feature table."""
+    from riskframe.plans.history import APPLICANT_FEATURE_TABLE_SQL
+    long = f"""SELECT f.feature AS var, f.value AS x, t.TARGET AS y
+  FROM ({APPLICANT_FEATURE_TABLE_SQL}) f JOIN application_train t USING (SK_ID_CURR)"""
+    routed = f"""feat AS ({long}),
+route AS (SELECT var, count(DISTINCT x) + max((x IS NULL)::INTEGER) > 2 AS mono FROM feat
+          GROUP BY var),"""
+    mono_long = "SELECT feat.* FROM feat JOIN route USING (var) WHERE mono"
+    cat = """cbins AS (SELECT var AS VAR_NAME, 0 AS BIN, NULL AS LEVEL, NULL AS MIN_VALUE,
+                NULL AS MAX_VALUE, count(*) AS COUNT, sum(y) AS EVENT
+         FROM feat JOIN route USING (var) WHERE NOT mono GROUP BY var, x),"""
+    woe = _woe_sql("SELECT * FROM bins UNION ALL SELECT * FROM cbins")
+    return f"""WITH {routed}
+{_monotonic_ctes(mono_long)}
+{cat}
+{woe}"""
+
+
+def _iv_selection_result_sql(threshold: float = 0.02) -> str:
+    inner = _iv_selection_sql()
+    return (f"SELECT VAR_NAME, max(IV) AS IV, max(IV) > {threshold} AS kept FROM ({inner}) "
+            f"GROUP BY VAR_NAME")
+
+
+IV_FEATURE_SELECTION_SQL = _iv_selection_result_sql()

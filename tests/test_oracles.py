@@ -75,6 +75,7 @@ CASES = [
     (S.quantile_binning, S.QUANTILE_BINNING_SQL),
     (S.monotonic_woe_binning, S.MONOTONIC_WOE_BINNING_SQL),
     (S.information_value_ranking, S.INFORMATION_VALUE_RANKING_SQL),
+    (S.iv_feature_selection, S.IV_FEATURE_SELECTION_SQL),
     (S.categorical_woe_binning, S.CATEGORICAL_WOE_BINNING_SQL),
     (S.mutual_information_scores, S.MUTUAL_INFORMATION_SCORES_SQL),
     (V.request_log_validation, V.REQUEST_LOG_VALIDATION_SQL),
