@@ -181,14 +181,18 @@ def score_ids(model: LinearScoreModel, apps: DataFrame, ids: DataFrame) -> DataF
 
 
 def score_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every applicant id named by a valid request in the request log."""
-    ids = parse_requests(load(spark, data_dir, "score_requests")).select("requested_id")
+    """Score every applicant named by a valid request of the log (each request id's earliest row)."""
+    from riskframe.streaming.scoring import representatives
+    reps = representatives(load(spark, data_dir, "score_requests"))
+    ids = parse_requests(reps).select("requested_id")
     return score_ids(reference_scorer(), applicants(spark, data_dir), ids)
 
 
 SCORE_BY_ID_SQL = f"""
 WITH a AS ({_APPLICANTS_SQL}),
-ids AS (SELECT DISTINCT TRY_CAST(substr(path, 10) AS BIGINT) AS id FROM score_requests
+reps AS (SELECT request_id, arg_min(path, (received_at, path)) AS path FROM score_requests
+         GROUP BY request_id),
+ids AS (SELECT DISTINCT TRY_CAST(substr(path, 10) AS BIGINT) AS id FROM reps
         WHERE regexp_full_match(path, '/predict/[0-9]+'))
 SELECT SK_ID_CURR, 1.0 / (1.0 + exp(0.9 + 4.0 * EXT_SOURCE_2)) AS probability,
   CASE WHEN EXT_SOURCE_2 IS NULL THEN NULL
