@@ -8,7 +8,6 @@ of one job per column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskframe.sources.tables import q
 
@@ -27,9 +26,3 @@ def melt_text(df: DataFrame, ids: list[str], columns: list[str],
               name_col: str = "column_name", value_col: str = "value") -> DataFrame:
     """Unpivot into text values (numbers as their string form)."""
     return melt(df, ids, columns, "string", name_col, value_col)
-
-
-def melt_pairs(df: DataFrame, ids: list[str], columns: list[str], value_type: str = "double"
-               ) -> DataFrame:
-    """Unpivot keeping both the value and a null marker, for columns of mixed types."""
-    return melt(df, ids, columns, value_type)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import exprs as X
 from riskframe.operators import profile as P
-from riskframe.operators.encode import fit_one_hot, one_hot_columns
+from riskframe.operators.encode import fit_one_hot
 from riskframe.operators.ranks import exact_quantiles
 from riskframe.operators.reshape import melt
 from riskframe.plans.applicants import MEDIAN_COLUMNS, fit_exact_medians
