@@ -77,7 +77,7 @@ def uniform(salt: str, key: Column) -> Column:
 
 
 def standin_probability(ext_source_2: Column | None = None) -> Column:
-    """Default probability of the fixed reference scorer: 1/(1 + exp(0.9 + 4·x))."""
+    """Default probability of the fixed stand-in scorer: 1/(1 + exp(0.9 + 4·x))."""
     x = ext_source_2 if ext_source_2 is not None else q("EXT_SOURCE_2")
     return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(0.9) + F.lit(4.0) * x))
 

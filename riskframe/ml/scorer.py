@@ -52,7 +52,7 @@ class LinearScoreModel(Transformer, DefaultParamsReadable, DefaultParamsWritable
                                     self.getOrDefault(self.predictionCol): pred})
 
 
-def reference_scorer() -> LinearScoreModel:
-    """The fixed acceptance scorer: p = 1/(1 + exp(0.9 + 4·EXT_SOURCE_2)), class 1 when p > 0.15."""
+def standin_scorer() -> LinearScoreModel:
+    """The fixed stand-in scorer: p = 1/(1 + exp(0.9 + 4·EXT_SOURCE_2)), class 1 when p > 0.15."""
     return LinearScoreModel(inputCols=["EXT_SOURCE_2"], weights=[-4.0], intercept=-0.9,
                             threshold=0.15)

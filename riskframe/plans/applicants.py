@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions import exprs as X
-from riskframe.ml.scorer import LinearScoreModel, reference_scorer
+from riskframe.ml.scorer import LinearScoreModel, standin_scorer
 from riskframe.operators import encode
 from riskframe.operators.ranks import dense_numbering, exact_quantiles
 from riskframe.operators.reshape import melt
@@ -101,9 +101,9 @@ SELECT SK_ID_CURR, (row_number() OVER (ORDER BY SK_ID_CURR) - 1)::BIGINT AS row_
 
 # --- scoring and decisions ---------------------------------------------------------
 
-def save_reference_scorer(spark: SparkSession) -> str:
+def save_standin_scorer(spark: SparkSession) -> str:
     path = output_path(spark, "scoring-model")
-    reference_scorer().save(path)
+    standin_scorer().save(path)
     return path
 
 
@@ -114,7 +114,7 @@ def score_applicants(model: LinearScoreModel, apps: DataFrame) -> DataFrame:
 def batch_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None
                   ) -> DataFrame:
     """Score every applicant with a saved model and write the score table."""
-    path = model_path or save_reference_scorer(spark)
+    path = model_path or save_standin_scorer(spark)
     model = LinearScoreModel.load(path)
     scored = model.transform(applicants(spark, data_dir)).select(
         q(KEY), "is_train", F.col("probability").cast("double"), F.col("prediction").cast("int"))
@@ -134,7 +134,7 @@ FROM a
 
 def decisions(spark: SparkSession, data_dir: str, refuse_class: int = 1) -> DataFrame:
     apps = applicants(spark, data_dir)
-    scored = reference_scorer().transform(apps)
+    scored = standin_scorer().transform(apps)
     return scored.withColumn("decision", X.decision(F.col("prediction"), refuse_class))
 
 
@@ -185,7 +185,7 @@ def score_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     from riskframe.streaming.scoring import representatives
     reps = representatives(load(spark, data_dir, "score_requests"))
     ids = parse_requests(reps).select("requested_id")
-    return score_ids(reference_scorer(), applicants(spark, data_dir), ids)
+    return score_ids(standin_scorer(), applicants(spark, data_dir), ids)
 
 
 SCORE_BY_ID_SQL = f"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions import exprs as X
-from riskframe.ml.scorer import reference_scorer
+from riskframe.ml.scorer import standin_scorer
 from riskframe.operators.history import attach
 from riskframe.operators.ranks import exact_quantiles
 from riskframe.operators.reshape import melt
@@ -152,7 +152,7 @@ FROM cohort_profiles p LEFT JOIN s USING (profile_id)
 
 def decided_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members with prediction, decision, cohort mean price, gap and gap reason."""
-    m = reference_scorer().transform(members(spark, data_dir))
+    m = standin_scorer().transform(members(spark, data_dir))
     m = m.withColumn("decision", X.decision(F.col("prediction")))
     means = m.groupBy("profile_id").agg(F.avg("AMT_GOODS_PRICE").alias("cohort_mean_goods_price"))
     m = m.join(means, "profile_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.plans.applicants import save_reference_scorer
+from riskframe.plans.applicants import save_standin_scorer
 from riskframe.plans.common import write_case_sensitive, write_table
 from riskframe.plans.history import applicant_features
 from riskframe.session import output_path
@@ -38,7 +38,7 @@ WHERE NOT {_VALID_PATH_SQL}
 
 
 def _stream(spark: SparkSession, data_dir: str, with_decisions: bool) -> DataFrame:
-    model_path = save_reference_scorer(spark)
+    model_path = save_standin_scorer(spark)
     paths = StreamPaths(output_path(spark, "request-stream"))
     return run_request_stream(spark, table_path(data_dir, "score_requests"),
                               applicants(spark, data_dir), model_path, paths, with_decisions)

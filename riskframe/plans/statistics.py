@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.ml.scorer import reference_scorer
+from riskframe.ml.scorer import standin_scorer
 from riskframe.operators import stats as S
 from riskframe.operators.ranks import exact_quantiles
 from riskframe.sources.tables import KEY, LABEL, is_numeric, is_string, load, q, schema_of
@@ -314,7 +314,7 @@ PAYOFFS = {
 
 def scored_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     train = load(spark, data_dir, "application_train")
-    return reference_scorer().transform(train).where(F.col("prediction").isNotNull())
+    return standin_scorer().transform(train).where(F.col("prediction").isNotNull())
 
 
 def confusion_counts(scored: DataFrame, label: str = LABEL, pred: str = "prediction") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.ml.isolation import fit_forest, flag_outliers, score_forest
 from riskframe.ml.iterative import bayesian_ridge, fit_iterative_imputer
-from riskframe.ml.scorer import LinearScoreModel, reference_scorer
+from riskframe.ml.scorer import LinearScoreModel, standin_scorer
 from riskframe.ml.smote import exact_knn, smote
 
 
@@ -99,8 +99,8 @@ def test_iterative_imputer_keeps_observed_cells(spark):
 def test_scorer_round_trip(spark):
     df = spark.createDataFrame([(1, 0.1), (2, 0.9), (3, None)], "SK_ID_CURR long, EXT_SOURCE_2 double")
     path = os.path.join(tempfile.mkdtemp(prefix="riskframe-model-"), "m")
-    reference_scorer().save(path)
-    before = reference_scorer().transform(df).select("prediction").collect()
+    standin_scorer().save(path)
+    before = standin_scorer().transform(df).select("prediction").collect()
     after = LinearScoreModel.load(path).transform(df).select("prediction").collect()
     assert before == after
     assert [r["prediction"] for r in before] == [1, 0, None]

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from riskframe.ml.scorer import reference_scorer
+from riskframe.ml.scorer import standin_scorer
 from riskframe.sources.tables import applicants, schema_of
 from riskframe.streaming.scoring import StreamPaths, run_request_stream
 
@@ -26,7 +26,7 @@ def test_stream_restarts_without_loss_or_repeats(spark, sf001):
     schema = schema_of("score_requests")
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(source, "part1"))
     model_path = os.path.join(root, "model")
-    reference_scorer().save(model_path)
+    standin_scorer().save(model_path)
     paths = StreamPaths(os.path.join(root, "run"))
     files = os.path.join(source, "*", "*.parquet")
     out1 = run_request_stream(spark, files, apps, model_path, paths, max_files_per_trigger=1)
