@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import (chat_format, decontamination, licenses, mixing, quality_model,
-                           repetition, toxicity)
+                           repetition, suffix_dedup, toxicity)
 from riskframe.llm.labelled import crc_remainder
 from riskframe.plans.common import persist_result
 
@@ -59,6 +59,12 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that repeat an earlier passage, and a digest of the rest."""
+    cut = suffix_dedup.remove_repeats(read(spark, data_dir, "documents"))
+    return cut.select("row.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256")
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format all conversations and digest what can be read back from the output."""
     chats = chat_format.format_chats(turns).select(
