@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import (chat_format, decontamination, licenses, mixing, quality_model,
-                           repetition, suffix_dedup, toxicity)
+from riskframe.llm import (chat_format, decontamination, licenses, mixing, near_dedup,
+                           quality_model, repetition, suffix_dedup, toxicity)
 from riskframe.llm.labelled import crc_remainder
 from riskframe.plans.common import persist_result
 
@@ -59,6 +59,13 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read(spark, data_dir, "documents"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    found = near_dedup.near_duplicates(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "class_id", "class_size",
+                        F.col("doc_id").eqNullSafe(F.col("class_id")).alias("first_of_class"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document that repeat an earlier passage, and a digest of the rest."""
     cut = suffix_dedup.remove_repeats(read(spark, data_dir, "documents"))
