@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import (chat_format, decontamination, licenses, mixing, near_dedup,
-                           quality_model, repetition, suffix_dedup, toxicity)
+from riskframe.llm import (chat_format, decontamination, html_extraction, licenses, mixing,
+                           near_dedup, quality_model, repetition, suffix_dedup, toxicity)
 from riskframe.llm.labelled import crc_remainder
 from riskframe.plans.common import persist_result
 
@@ -18,6 +18,12 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return (html_extraction.extract_main_text(read(spark, data_dir, "pages"))
+            .select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; one in five identifiers is held out of the fit."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
@@ -62,8 +68,7 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     found = near_dedup.near_duplicates(read(spark, data_dir, "documents"))
-    return found.select("doc_id", "class_id", "class_size",
-                        F.col("doc_id").eqNullSafe(F.col("class_id")).alias("first_of_class"))
+    return found.select("doc_id", "class_id", "class_size", "first")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.texts import SPACED_WORD
+from riskframe.plans.common import persist_result
 
 #: Most times a document may be used, and the cost of each use.
 REPEAT_COSTS = (0, 1)
@@ -190,3 +191,16 @@ def apply_mix(rows: DataFrame, plan: DataFrame) -> DataFrame:
     uses = F.col("_whole") + (F.col("_place") < F.col("_until")).cast("int")
     return (rows.join(plan, "_pattern").withColumn("uses", uses)
             .drop("_pattern", "_place", "_whole", "_until"))
+
+
+def mix_documents(docs: DataFrame, weights: Callable[[list], dict], seed: int = 1,
+                  source_col: str = "source", id_col: str = "doc_id", text_col: str = "text"
+                  ) -> DataFrame:
+    """The rows of ``docs`` that the mix uses, with ``uses`` and the words ``taken``."""
+    rows = with_place(docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"),
+                                  word_total(F.col(text_col)).alias("size")),
+                      F.array(F.col(f"row.{source_col}")), seed)
+    sizes = persist_result(docs.sparkSession, rows.drop("row", "doc_id"), "mix-sizes")
+    mixed = apply_mix(rows, plan_mix(sizes, weights)).where("uses > 0")
+    row = F.col("row").withField("uses", F.col("uses")).withField("taken", F.col("uses") * F.col("size"))
+    return mixed.select(row.alias("row")).select("row.*")

@@ -27,7 +27,7 @@ from riskframe.llm.labelled import labelled_sample
 from riskframe.llm.texts import per_text
 
 #: Rows of either class, and characters per text, in the sample that the model is fitted on.
-FIT_ROWS_PER_CLASS = 3000
+FIT_ROWS_PER_CLASS = 2000
 FIT_MAX_CHARS = 40_000
 MIN_DOCUMENTS = 5
 DIMENSIONS = 64

@@ -332,3 +332,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     joined = rows.join(spans, rows["doc_id"].eqNullSafe(F.col("_doc"))
                        & (rows["text_id"] == F.col("_text")), "left")
     return joined.select("row", F.pandas_udf(_cut, CUT).asNondeterministic()("text", "spans").alias("cut"))
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    length_col: str = "n_chars") -> DataFrame:
+    """All rows of ``docs``, without repeated passages in the text; a length column follows it."""
+    cut = remove_repeats(docs, id_col, text_col)
+    row = F.col("row").withField(text_col, F.col("cut.kept_text"))
+    if length_col in docs.columns:
+        kind = docs.schema[length_col].dataType
+        row = row.withField(length_col, F.length("cut.kept_text").cast(kind))
+    return cut.select(row.alias("row")).select("row.*")

@@ -22,7 +22,7 @@ from riskframe.llm.labelled import labelled_sample
 from riskframe.llm.texts import per_text, plain_words
 
 #: Rows of either class, and characters per text, in the sample that the weights are fitted on.
-FIT_ROWS_PER_CLASS = 4000
+FIT_ROWS_PER_CLASS = 3000
 FIT_MAX_CHARS = 40_000
 #: A word needs this many standard deviations more toxic documents than chance gives it.
 MIN_EVIDENCE = 4.5
@@ -81,32 +81,31 @@ def noisy_or(scores: np.ndarray) -> float:
     return float(-np.expm1(np.log1p(-np.minimum(scores, 1 - 1e-12)).sum()))
 
 
-def telling_words(bags: list[list[set[bytes]]], labels: list[int]) -> list[bytes]:
-    """Words found in clearly more toxic documents than their frequency explains."""
+def telling_features(texts: list[str], labels: list[int]) -> list[bytes]:
+    """Features found in clearly more toxic documents than their frequency explains."""
     spread, toxic = Counter(), Counter()
-    for bag, label in zip(bags, labels):
-        words = set().union(*bag)
-        spread.update(words)
+    for text, label in zip(texts, labels):
+        held = {f for w in set(plain_words(text)) for f in features(w)}
+        spread.update(held)
         if label:
-            toxic.update(words)
-    # A long text holds more words of any kind, so the share is that of the word occurrences.
+            toxic.update(held)
+    # A long text holds more words of any kind, so the share is that of the features found.
     share = sum(toxic.values()) / max(1, sum(spread.values()))
-    return [w for w, n in spread.items() if n >= MIN_DOCUMENTS
-            and toxic[w] - n * share > MIN_EVIDENCE * (n * share * (1 - share)) ** 0.5]
+    return [f for f, n in spread.items() if n >= MIN_DOCUMENTS
+            and toxic[f] - n * share > MIN_EVIDENCE * (n * share * (1 - share)) ** 0.5]
 
 
 def fit(texts: list[str], labels: list[int], steps: int = STEPS) -> ToxicityModel:
-    """Fit word weights through the noisy-or likelihood of the document labels."""
-    bags = [[{f for w in set(plain_words(s)) for f in features(w)} for s in _SENTENCE.findall(t)]
-            for t in texts]
-    vocabulary = {w: i for i, w in enumerate(sorted(telling_words(bags, labels)))}
+    """Fit feature weights through the noisy-or likelihood of the document labels."""
+    vocabulary = {f: i for i, f in enumerate(sorted(telling_features(texts, labels)))}
     bias = -5.0
     if len(set(labels)) < 2 or not vocabulary:
         return ToxicityModel({}, bias)
     document, sentence, word = [], [], []
-    for d, bag in enumerate(bags):
-        for words in bag:
-            known = [vocabulary[w] for w in words if w in vocabulary]
+    for d, text in enumerate(texts):
+        for part in _SENTENCE.findall(text):
+            known = [vocabulary[f] for w in set(plain_words(part)) for f in features(w)
+                     if f in vocabulary]
             word += known
             sentence += [len(document)] * len(known)
             document.append(d)
