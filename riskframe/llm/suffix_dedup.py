@@ -4,8 +4,8 @@ A byte goes if it lies in some 100-byte window that also starts earlier, in a sm
 document or further up in the same one. Comparing all windows directly would multiply
 the corpus by a hundred, so windows are grouped first:
 
-1. Every window has an anchor, the smallest hash among its 32-byte pieces. Neighbouring
-   windows share their anchor and form one segment, about one for 35 bytes of text. Equal
+1. Every window has an anchor, the smallest hash among its 24-byte pieces. Neighbouring
+   windows share their anchor and form one segment, about one for 39 bytes of text. Equal
    windows have equal anchors, so only segments with the same anchor need comparing.
 2. Anchors are counted over the whole corpus. Segments whose anchor is unique are done.
 3. Segments with equal content are settled by their order alone.
@@ -37,7 +37,7 @@ from riskframe.llm.rolling import CODES, cut, running_sums, span_hashes
 from riskframe.plans.common import persist_result
 
 WINDOW = 100
-PIECE = 32
+PIECE = 24
 REACH = WINDOW - PIECE + 1
 #: Segments of one anchor that share a shard, and segments sorted together at least.
 SHARD_SEGMENTS = 20_000
@@ -155,23 +155,21 @@ def suffix_array(codes: np.ndarray, left: np.ndarray) -> np.ndarray:
         part = np.where(ended, 0, padded[i:i + n])
         ended |= part == 0
         key = (key << np.uint64(9)) | part.astype(np.uint64)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     fresh = np.append(True, key[order][1:] != key[order][:-1])
     rank, depth = np.zeros(n, np.int64), int(left.max(initial=0)) + 1
     while True:
         group = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
         rank[order] = group + 1
-        if have >= depth:
-            return order
-        tied = ~(fresh & np.append(fresh[1:], True))
-        tied[tied] = left[order[tied]] > 0
-        slots = np.flatnonzero(tied)
-        if not len(slots):
+        slots = np.flatnonzero(~(fresh & np.append(fresh[1:], True)))
+        if have >= depth or not len(slots):
+            members = order[slots]
+            order[slots] = members[np.argsort((group[slots] << 32) | members)]
             return order
         members = order[slots]
         own = group[slots]
         following = np.where(left[members] < have, 0, rank[np.minimum(members + have, n - 1)])
-        again = np.lexsort((following, own))
+        again = np.argsort((own << 32) | following)
         order[slots] = members[again]
         own, following = own[again], following[again]
         fresh[slots[1:]] |= (own[1:] == own[:-1]) & (following[1:] != following[:-1])
@@ -232,14 +230,20 @@ def _settle(shard: pa.Table) -> pa.RecordBatch:
     leads = np.zeros(len(classes), bool)
     leads[np.unique(classes, return_index=True)[1]] = True
     unsettled = leads & (shard["shards"].to_numpy()[segment] > 1)
-    out = np.flatnonzero(~leads | unsettled)
+    # Neighbouring windows that repeat are one run; a leader is a row of its own.
+    follows = np.zeros(len(leads), bool)
+    follows[1:] = ~leads[1:] & ~leads[:-1] & (segment[1:] == segment[:-1])
+    out = np.flatnonzero((~leads & ~follows) | unsettled)
+    stops = np.flatnonzero(np.append(~follows, True))
+    length = stops[np.searchsorted(stops, out, "right")] - out
     row = pa.array(segment[out])
     window = [contents[s][o:o + WINDOW] if u else None for s, o, u in
               zip(segment[out].tolist(), offset[out].tolist(), unsettled[out].tolist())]
     return pa.RecordBatch.from_arrays(
         [shard["doc_id"].take(row).combine_chunks(), shard["text_id"].take(row).combine_chunks(),
          pc.add(shard["start"].take(row), pa.array(offset[out])).combine_chunks(),
-         pa.array(window, pa.binary())], ["doc_id", "text_id", "start", "window"])
+         pa.array(length.astype(np.int32)), pa.array(window, pa.binary())],
+        ["doc_id", "text_id", "start", "windows", "window"])
 
 
 def _settle_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,6 +274,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 .agg(F.min(F.struct(place.alias("place"), "windows", "bytes")).alias("first"),
                      F.count(F.lit(1)).alias("n"))
                 .select("anchor", "content", "n", "first.*"))
+    contents = persist_result(spark, contents, "segment-contents")
     later = (found.drop("bytes").join(contents.where("n > 1").select("anchor", "content", "place"),
                                       ["anchor", "content"])
              .where(place > F.col("place")).select("doc_id", "text_id", "start", "windows"))
@@ -283,15 +288,15 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                        F.pmod(F.xxhash64("content"), "shards").cast("int").alias("shard"))
                .repartition("anchor", "shard")
                .sortWithinPartitions("anchor", "shard", "doc_id", "text_id", "start")
-               .mapInArrow(_settle_all, f"doc_id {kind}, text_id long, start long, window binary"))
+               .mapInArrow(_settle_all, f"doc_id {kind}, text_id long, start long, "
+                                       "windows int, window binary"))
     settled = persist_result(spark, settled, "settled-windows")
     # At most one leader per shard and window meets here.
     merged = (settled.where("window is not null")
               .withColumn("_n", F.row_number().over(Window.partitionBy("window").orderBy(
                   "doc_id", "text_id", "start"))).where("_n > 1"))
-    single = (settled.where("window is null").unionByName(merged.drop("_n"))
-              .select("doc_id", "text_id", "start", F.lit(1).alias("windows")))
-    return (later.unionByName(single).groupBy("doc_id", "text_id")
+    runs = settled.where("window is null").unionByName(merged.drop("_n")).drop("window")
+    return (later.unionByName(runs).groupBy("doc_id", "text_id")
             .agg(F.collect_list(F.col("start") * 128 + F.col("windows")).alias("spans")))
 
 
