@@ -40,7 +40,7 @@ WINDOW = 100
 PIECE = 24
 REACH = WINDOW - PIECE + 1
 #: Segments of one anchor that share a shard, and segments sorted together at least.
-SHARD_SEGMENTS = 20_000
+SHARD_SEGMENTS = 6_000
 #: Bits of an anchor that choose its slot in the filter of repeated anchors. The filter has a
 #: fixed size; where it is too full to rule anything out, later steps only see more segments.
 SLOT_BITS = 25
@@ -226,7 +226,11 @@ def _settle(shard: pa.Table) -> pa.RecordBatch:
     shards with their bytes. The rows of each anchor come in document order."""
     contents = shard["bytes"].to_pylist()
     segment, offset, classes = equal_windows(contents, shard["windows"].to_numpy())
-    # Segments are in order, so the first window of a class is the earliest.
+    # Segments of one anchor and shard are in order, so the first window of a class is the
+    # earliest there. Shards of one anchor may meet here and stay apart until the merge.
+    anchor, salt = shard["anchor"].to_numpy(), shard["shard"].to_numpy()
+    group = np.cumsum(np.append(False, (anchor[1:] != anchor[:-1]) | (salt[1:] != salt[:-1])))
+    classes = classes * len(contents) + group[segment]
     leads = np.zeros(len(classes), bool)
     leads[np.unique(classes, return_index=True)[1]] = True
     unsettled = leads & (shard["shards"].to_numpy()[segment] > 1)
@@ -249,7 +253,8 @@ def _settle(shard: pa.Table) -> pa.RecordBatch:
 def _settle_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather whole (anchor, shard) groups into shards of bounded size."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    step = SHARD_SEGMENTS // 4
+    for batch in (b.slice(i, step) for b in batches for i in range(0, b.num_rows, step)):
         held.append(batch)
         if sum(b.num_rows for b in held) >= SHARD_SEGMENTS:
             table = pa.Table.from_batches(held)
