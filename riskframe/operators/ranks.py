@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.session import shuffle_partitions
+from riskframe.session import shared_root, shuffle_partitions
 from riskframe.sources.tables import q
 
 
@@ -46,6 +46,10 @@ def with_rank_offsets(counts: DataFrame, group_cols: list[str], value_col: str,
     gcols = [q(g) for g in group_cols]
     ranged = (counts.repartitionByRange(n_parts, *gcols, q(value_col))
               .withColumn("_pid", F.spark_partition_id()))
+    # Written once: partitions and offsets below must come from the same range boundaries, and
+    # two plans would each sample their own.
+    shared_root(counts.sparkSession)
+    ranged = ranged.checkpoint()
     local = Window.partitionBy("_pid", *gcols).orderBy(q(value_col))
     whole = Window.partitionBy("_pid", *gcols)
     ranged = (ranged
