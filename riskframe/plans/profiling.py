@@ -624,7 +624,7 @@ def application_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     dup_cols = [a for a, _ in find_duplicate_columns(train.fillna(
         {c: v for c, v in medians.items() if v is not None}))]
     apps = apps.drop(*dup_cols)
-    feature_cols = [c for c in apps.columns if c not in (KEY, "is_train")]
-    apps = apps.dropDuplicates(feature_cols)
+    # Whole rows are compared: two applicants with equal attributes are still two applicants.
+    apps = apps.dropDuplicates()
     out = persist_result(spark, apps, "cleaned-applications", partition_by=["is_train"])
     return out.withColumn("is_train", F.col("is_train").cast("boolean"))
