@@ -9,6 +9,8 @@ account) costs one partial row per input partition, not one hot task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,6 @@ from riskframe.sources.tables import KEY, is_numeric, is_string, q
 # Contract keys of the history tables; never averaged as features.
 ID_COLUMNS = ("SK_ID_CURR", "SK_ID_PREV", "SK_ID_BUREAU")
 
-# Upper bound on the levels of one string column turned into share features.
-MAX_LEVELS_PER_COLUMN = 5000
-
 
 def numeric_feature_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields
@@ -30,31 +29,18 @@ def string_feature_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if is_string(f.dataType)]
 
 
-def fit_levels(df: DataFrame, columns: list[str],
-               max_levels: int = MAX_LEVELS_PER_COLUMN) -> dict[str, list[str]]:
-    """Distinct non-null levels of each string column, sorted in binary order.
+def fit_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """Distinct non-null levels of each string column, sorted in binary order."""
+    return fit_levels_many({"": (df, columns)})[""]
+
+
+def fit_levels_many(tables: dict[str, tuple[DataFrame, list[str]]]
+                    ) -> dict[str, dict[str, list[str]]]:
+    """Levels of the string columns of several tables, from one distributed pass.
 
-    One distributed ``distinct`` over the unpivoted columns; only the vocabulary
-    (column-sized metadata) reaches the driver, and its size is checked.
+    They name the columns of a wide table, so the driver needs them all; long results join the
+    levels as data instead (``level_shares``).
     """
-    if not columns:
-        return {}
-    long = (df.select(*[q(c) for c in columns])
-            .unpivot([], [q(c) for c in columns], "column_name", "level")
-            .where(F.col("level").isNotNull()).distinct())
-    sizes = long.groupBy("column_name").count().collect()
-    too_big = [(r["column_name"], r["count"]) for r in sizes if r["count"] > max_levels]
-    if too_big:
-        raise ValueError(f"too many levels to encode: {too_big}")
-    levels: dict[str, list[str]] = {c: [] for c in columns}
-    for row in long.collect():
-        levels[row["column_name"]].append(row["level"])
-    return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in levels.items()}
-
-
-def fit_levels_many(tables: dict[str, tuple[DataFrame, list[str]]],
-                    max_levels: int = MAX_LEVELS_PER_COLUMN) -> dict[str, dict[str, list[str]]]:
-    """``fit_levels`` for several tables in one distributed pass (two small collects)."""
     parts = []
     for name, (df, cols) in tables.items():
         if cols:
@@ -66,23 +52,33 @@ def fit_levels_many(tables: dict[str, tuple[DataFrame, list[str]]],
                                              for n, (_, cols) in tables.items()}
     if not parts:
         return out
-    union = parts[0]
-    for extra in parts[1:]:
-        union = union.unionByName(extra)
-    distinct = union.distinct().persist()
-    sizes = distinct.groupBy("table_name", "column_name").count().collect()
-    too_big = [(r["table_name"], r["column_name"], r["count"]) for r in sizes
-               if r["count"] > max_levels]
-    if too_big:
-        distinct.unpersist()
-        raise ValueError(f"too many levels to encode: {too_big}")
-    for row in distinct.collect():
+    for row in reduce(DataFrame.unionByName, parts).distinct().collect():
         out[row["table_name"]][row["column_name"]].append(row["level"])
-    distinct.unpersist()
     return {n: {c: sorted(v, key=lambda t: t.encode("utf-8")) for c, v in cols.items()}
             for n, cols in out.items()}
 
 
+def level_shares(child: DataFrame, columns: list[str], prefix: str, key: str = KEY) -> DataFrame:
+    """(key, feature, share) for every key and every level of the string columns, zeros included.
+
+    Rows are counted per key and level first; the levels themselves stay distributed, so a column
+    may have any number of them.
+    """
+    rows = child.where(q(key).isNotNull())
+    long = (rows.select(q(key), *[q(c) for c in columns])
+            .unpivot([q(key)], [q(c) for c in columns], "column_name", "level"))
+    counts = long.groupBy(q(key), "column_name", "level").agg(F.count(F.lit(1)).alias("_n"))
+    levels = (child.select(*[q(c) for c in columns])
+              .unpivot([], [q(c) for c in columns], "column_name", "level")
+              .where(F.col("level").isNotNull()).distinct())
+    totals = counts.groupBy(q(key), "column_name").agg(F.sum("_n").alias("_total"))
+    grid = totals.join(levels, "column_name")
+    found = grid.join(counts, [key, "column_name", "level"], "left")
+    return found.select(q(key), F.concat(F.lit(prefix), "column_name", F.lit("_"), "level")
+                        .alias("feature"),
+                        (F.coalesce("_n", F.lit(0)) / F.col("_total")).alias("share"))
+
+
 def mean_aggs(columns: list[str], prefix: str) -> list[Column]:
     return [F.avg(q(c)).alias(prefix + c) for c in columns]
 

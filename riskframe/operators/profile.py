@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from riskframe.operators.ranks import exact_quantiles
 from riskframe.operators.reshape import melt
@@ -64,7 +65,10 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> dict[str, int]:
 
 def distinct_count_frame(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, n_distinct) as a DataFrame, one aggregation over the unpivoted values."""
-    long = long_values(df, columns)
+    # whole numbers as text: as doubles, neighbours above 2^53 would be one value
+    long = long_values(df.select(*[
+        q(c).cast("string").alias(c) if isinstance(df.schema[c].dataType, IntegralType) else q(c)
+        for c in columns]), columns)
     norm = F.when(F.col("num") == 0, F.lit(0.0)).otherwise(F.col("num"))
     pairs = long.where(F.col("num").isNotNull() | F.col("txt").isNotNull()).select(
         "column_name", norm.alias("num"), "txt").distinct()

@@ -7,7 +7,8 @@ of one job per column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskframe.sources.tables import q
 
@@ -22,7 +23,7 @@ def melt(df: DataFrame, ids: list[str], columns: list[str], value_type: str = "d
     return cast.unpivot([q(i) for i in ids], [q(c) for c in columns], name_col, value_col)
 
 
-def melt_text(df: DataFrame, ids: list[str], columns: list[str],
-              name_col: str = "column_name", value_col: str = "value") -> DataFrame:
-    """Unpivot into text values (numbers as their string form)."""
-    return melt(df, ids, columns, "string", name_col, value_col)
+def name_at(names: list[str], position: str, prefix: str = "f") -> Column:
+    """The name behind a positional column name such as f12."""
+    index = F.substring(F.col(position), len(prefix) + 1, 10).cast("int")
+    return F.array(*[F.lit(n) for n in names])[index]

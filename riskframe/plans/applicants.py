@@ -14,7 +14,7 @@ from riskframe.functions import exprs as X
 from riskframe.ml.scorer import LinearScoreModel, standin_scorer
 from riskframe.operators import encode
 from riskframe.operators.ranks import dense_numbering, exact_quantiles
-from riskframe.operators.reshape import melt
+from riskframe.operators.reshape import melt, name_at
 from riskframe.plans.common import persist_result
 from riskframe.session import output_path
 from riskframe.sources.tables import KEY, LABEL, applicants, load, q, string_columns
@@ -216,9 +216,12 @@ def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     train = load(spark, data_dir, "application_train")
     levels = encode.fit_one_hot(train, one_hot_source_columns(train))
     apps = applicants(spark, data_dir)
-    wide = apps.select(q(KEY), *encode.one_hot_columns(levels))
     names = [f"{c}_{lv}" for c, lvs in levels.items() for lv in lvs]
-    return melt(wide, [KEY], names, "int", "feature", "value")
+    # by position: two levels may differ only by case, which Spark can't tell apart in names
+    positions = [f"f{i}" for i in range(len(names))]
+    wide = apps.select(q(KEY), *encode.one_hot_columns(levels)).toDF(KEY, *positions)
+    return melt(wide, [KEY], positions, "int", "_pos", "value").select(
+        q(KEY), name_at(names, "_pos").alias("feature"), "value")
 
 
 def _one_hot_sql() -> str:

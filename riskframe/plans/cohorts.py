@@ -21,9 +21,6 @@ from riskframe.plans.common import persist_result
 from riskframe.plans.history import bureau_summary
 from riskframe.sources.tables import KEY, LABEL, applicants, load, q
 
-# Profiles above this many rows are joined with a shuffle instead of a broadcast.
-MAX_BROADCAST_PROFILES = 100_000
-
 SUMMARY_DIMENSIONS = ["NAME_FAMILY_STATUS", "NAME_INCOME_TYPE", "OCCUPATION_TYPE",
                       "ORGANIZATION_TYPE"]
 
@@ -38,13 +35,10 @@ def applicants_with_closed_share(spark: SparkSession, data_dir: str) -> DataFram
 def select_members(apps: DataFrame, profiles: DataFrame) -> DataFrame:
     """(profile columns prefixed p_, applicant columns) for every profile and member.
 
-    The profile table is broadcast when its row count is within a checked
-    bound; otherwise both sides are shuffled on the gender indicator.
+    Spark broadcasts the profile table while it is small, by its own size check.
     """
     prof = profiles.select(*[q(c).alias(f"p_{c}") for c in profiles.columns]).withColumn(
         "_male", F.col("p_CODE_GENDER") == F.lit("M"))
-    if profiles.count() <= MAX_BROADCAST_PROFILES:
-        prof = F.broadcast(prof)
     apps = apps.withColumn("_male", F.coalesce(q("CODE_GENDER") == F.lit("M"), F.lit(False)))
     cond = [
         apps["_male"] == prof["_male"],
@@ -155,7 +149,8 @@ def decided_members(spark: SparkSession, data_dir: str) -> DataFrame:
     m = standin_scorer().transform(members(spark, data_dir))
     m = m.withColumn("decision", X.decision(F.col("prediction")))
     means = m.groupBy("profile_id").agg(F.avg("AMT_GOODS_PRICE").alias("cohort_mean_goods_price"))
-    m = m.join(means, "profile_id")
+    # one row per profile: cheaper to send around than to shuffle every member to its profile
+    m = m.join(F.broadcast(means), "profile_id")
     gap = q("AMT_GOODS_PRICE") - F.col("cohort_mean_goods_price")
     refused = F.col("decision") == F.lit("refuse")
     reason = (F.when(refused & (q("AMT_GOODS_PRICE") >= F.col("cohort_mean_goods_price")),
@@ -194,7 +189,7 @@ def peer_comparison(spark: SparkSession, data_dir: str, selected: int = 100002,
     """A variable for each peer, the selected applicant flagged, with the cohort mean."""
     m = members(spark, data_dir)
     means = m.groupBy("profile_id").agg(F.avg(q(variable)).alias("cohort_mean"))
-    return m.join(means, "profile_id").select(
+    return m.join(F.broadcast(means), "profile_id").select(
         "profile_id", KEY, q(variable).cast("double").alias("value"),
         (q(KEY) == F.lit(selected)).alias("is_selected"), "cohort_mean")
 

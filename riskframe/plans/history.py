@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.functions import exprs as X
 from riskframe.operators import encode
 from riskframe.operators import history as H
-from riskframe.operators.reshape import melt
+from riskframe.operators.reshape import melt, name_at
 from riskframe.plans.common import write_case_sensitive
 from riskframe.session import output_path, shared_root
 from riskframe.sources.tables import (HISTORY_PREFIXES, KEY, LABEL, applicants, is_numeric,
@@ -112,14 +112,8 @@ def history_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     for table, prefix in HISTORY_PREFIXES.items():
         child = load(spark, data_dir, table)
         cols = H.string_feature_columns(child)
-        if not cols:
-            continue
-        levels = H.fit_levels(child, cols)
-        if not any(levels.values()):
-            continue
-        wide = H.rollup(child, prefix, levels=levels, means=False)
-        names = [f"{prefix}{c}_{lv}" for c, lvs in levels.items() for lv in lvs]
-        parts.append(_melt_by_position(wide, names, "share"))
+        if cols:
+            parts.append(H.level_shares(child, cols, prefix))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -127,8 +121,7 @@ def _melt_by_position(wide: DataFrame, names: list[str], value_name: str) -> Dat
     """Unpivot columns whose names may differ only by case, addressing them by position."""
     renamed = wide.toDF(KEY, *[f"_c{i}" for i in range(len(names))])
     long = melt(renamed, [KEY], [f"_c{i}" for i in range(len(names))], "double", "_pos", value_name)
-    mapping = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(f"_c{i}"), F.lit(n))])
-    return long.select(q(KEY), mapping[F.col("_pos")].alias("feature"), value_name)
+    return long.select(q(KEY), name_at(names, "_pos", "_c").alias("feature"), value_name)
 
 
 def _category_shares_sql() -> str:
@@ -438,8 +431,7 @@ def applicant_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = spark.read.parquet(path)
     positional = [f"f{i}" for i in range(len(names))]
     long = melt(stored, [KEY, "is_train"], positional, "double", "_pos", "value")
-    mapping = F.create_map(*[x for p, n in zip(positional, names) for x in (F.lit(p), F.lit(n))])
-    return long.select(q(KEY), "is_train", mapping[F.col("_pos")].alias("feature"), "value")
+    return long.select(q(KEY), "is_train", name_at(names, "_pos").alias("feature"), "value")
 
 
 def _feature_table_sql() -> str:

@@ -22,7 +22,7 @@ from riskframe.plans.common import persist_result
 from riskframe.session import output_path
 from riskframe.sources.tables import (ALL_TABLES, DATA_TABLES, KEY, LABEL, applicants, is_floating,
                                       is_numeric, is_string, kind_of, load, q, read_raw, schema_of,
-                                      string_columns, type_name)
+                                      string_columns, table_path, type_name)
 
 
 def _meta_frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
@@ -33,10 +33,10 @@ def _meta_frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
 # --- inventories --------------------------------------------------------------------
 
 def column_type_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """numeric / string / other per table and column, from the declared types only."""
+    """numeric / string / other per table and column, from the schemas the files store."""
     rows = []
     for t in ALL_TABLES:
-        for f in load(spark, data_dir, t).schema.fields:
+        for f in spark.read.parquet(table_path(data_dir, t)).schema.fields:
             rows.append((t, f.name, kind_of(f.dataType)))
     return _meta_frame(spark, rows, "table_name string, column_name string, kind string")
 
@@ -238,7 +238,7 @@ def find_duplicate_columns(df: DataFrame, key: str = KEY) -> list[tuple[str, str
     candidates in one pass; each candidate pair is then confirmed exactly with a
     null-safe equality over every row, also in one pass.
     """
-    cols = [c for c in df.columns if c != key]
+    cols = df.columns
 
     def norm(c):
         col = q(c)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators import binning as B
+from riskframe.operators.reshape import name_at
 from riskframe.plans.common import persist_result, write_case_sensitive
 from riskframe.plans.history import applicant_features
 from riskframe.session import output_path
@@ -174,9 +175,8 @@ def information_value_ranking(spark: SparkSession, data_dir: str, max_bins: int
                               ) -> DataFrame:
     """IV of every training column (monotonic or categorical route); writes the WoE table."""
     train = load(spark, data_dir, "application_train")
-    table, summary = B.information_values(train, LABEL, _candidates(train), max_bins)
-    persist_result(spark, table, "woe-table")
-    return summary
+    table = B.information_value_bins(train, LABEL, _candidates(train), max_bins)
+    return B.information_value_summary(persist_result(spark, table, "woe-table"))
 
 
 def iv_feature_selection(spark: SparkSession, data_dir: str, threshold: float = 0.02
@@ -189,12 +189,11 @@ def iv_feature_selection(spark: SparkSession, data_dir: str, threshold: float =
     train = feats.where(F.col("is_train"))
     # positional column names keep features that differ only by case apart
     pos = train.toDF(KEY, "is_train", LABEL, *[f"f{i}" for i in range(len(names))])
-    table, summary = B.information_values(pos, LABEL, [f"f{i}" for i in range(len(names))])
-    mapping = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(f"f{i}"), F.lit(n))])
-    table = table.withColumn("VAR_NAME", mapping[F.col("VAR_NAME")])
-    persist_result(spark, table, "iv-woe-table")
-    result = summary.select(mapping[F.col("VAR_NAME")].alias("VAR_NAME"), "IV",
-                            (F.col("IV") > F.lit(threshold)).alias("kept"))
+    table = B.information_value_bins(pos, LABEL, [f"f{i}" for i in range(len(names))])
+    table = persist_result(spark, table.withColumn("VAR_NAME", name_at(names, "VAR_NAME")),
+                           "iv-woe-table")
+    result = B.information_value_summary(table).select(
+        "VAR_NAME", "IV", (F.col("IV") > F.lit(threshold)).alias("kept"))
     result = persist_result(spark, result, "iv-selection")
     kept = {r["VAR_NAME"] for r in result.where("kept").select("VAR_NAME").collect()}
     chosen = [i for i, n in enumerate(names) if n in kept]

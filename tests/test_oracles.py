@@ -12,6 +12,7 @@ from riskframe.plans import applicants as A
 from riskframe.plans import cohorts as C
 from riskframe.plans import history as H
 from riskframe.plans import profiling as P
+from riskframe.plans import repayment as R
 from riskframe.plans import selection as S
 from riskframe.plans import serving as V
 from riskframe.plans import statistics as T
@@ -40,6 +41,9 @@ CASES = [
     (H.key_relationship_check, H.KEY_RELATIONSHIP_CHECK_SQL),
     (H.orphan_history_rows, H.ORPHAN_HISTORY_ROWS_SQL),
     (H.applicant_feature_table, H.APPLICANT_FEATURE_TABLE_SQL),
+    (R.bureau_balance_rollup, R.BUREAU_BALANCE_ROLLUP_SQL),
+    (R.delinquency_roll_rates, R.DELINQUENCY_ROLL_RATES_SQL),
+    (R.instalment_repayment_behaviour, R.INSTALMENT_REPAYMENT_BEHAVIOUR_SQL),
     (P.column_type_inventory, P.COLUMN_TYPE_INVENTORY_SQL),
     (P.data_profiling_report, P.DATA_PROFILING_REPORT_SQL),
     (P.table_profile, P.TABLE_PROFILE_SQL),
