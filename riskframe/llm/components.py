@@ -12,6 +12,13 @@ def _smallest(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("least"))
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour, which has none itself."""
+    twice = links.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a")
+    middle = links.select("a").join(links.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
+    return twice.unionByName(middle).isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b); the root is the smallest node.
 
@@ -22,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     links = persist_result(spark, links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    while True:
+    while not _all_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (both.join(_smallest(both), "a").where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
@@ -30,12 +37,21 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .select(F.explode(F.array(F.struct(F.col("a"), F.col("least").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
                          .alias("l")).select("l.*").where("a <> b").distinct())
-        following = persist_result(spark, small, "links")
-        # Stars stay as they are: done when the links no longer change.
-        state = [t.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
-                 for t in (links, following)]
-        links = following
-        if state[0] == state[1]:
-            break
+        links = persist_result(spark, small, "links")
     return (links.select(F.col("a").alias("node"), F.col("b").alias("root"))
             .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()))
+
+
+def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (node, root) after ``links`` (a, b) joined some of them or new nodes to them.
+
+    Only the links between roots are searched for components, not the classes' own.
+    """
+    for side in ("a", "b"):
+        root = classes.select(F.col("node").alias(side), "root")
+        links = links.join(root, side, "left").withColumn(side, F.coalesce("root", side)).drop("root")
+    merged = connected_components(links).withColumnRenamed("root", "top")
+    moved = classes.join(merged.withColumnRenamed("node", "root"), "root", "left").select(
+        "node", F.coalesce("top", "root").alias("root"))
+    new = merged.join(classes, "node", "left_anti").select("node", F.col("top").alias("root"))
+    return persist_result(classes.sparkSession, moved.unionByName(new), "classes")
