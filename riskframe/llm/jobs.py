@@ -61,7 +61,7 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """License phrases and license-like lines of every document."""
+    """License phrases and license-like passages of every document."""
     return licenses.scan_licenses(read(spark, data_dir, "documents"))
 
 

@@ -1,14 +1,18 @@
 """License scans: exact phrase places and a set-similarity join with notice templates.
 
 Phrases that name a license are counted wherever their words stand consecutively. In
-addition, every line of a text is compared with the templates of common license
-notices: a line that holds at least ``CONTAINMENT`` of a template's distinct words gets
-its label. The join is exact and avoids comparing every line with every template:
+addition, the blocks of a text are compared with the templates of common license
+notices: a block that holds at least ``CONTAINMENT`` of a template's distinct words gives
+its label. Blocks are all lines, and, as notices are usually wrapped over several lines,
+overlapping runs of words whatever the line breaks. A run is twice as long as the template,
+and the next one starts half a template later, so a notice with up to half as many words
+again lies in one run. The join is exact and avoids comparing every block with every template:
 
 * template words are ordered by how many documents hold them, rarest first;
-* a line can only reach the threshold if it has one of the template's first few words
+* a block can only reach the threshold if it has one of the template's first few words
   (prefix filter), has enough words (length filter), and has enough template words from
   the first shared one on (positional filter);
+* a text is only cut into runs for the templates that its words as a whole could match;
 * what is left is compared word by word.
 
 Templates are a fixed, short list, so the join runs inside each row, without a shuffle.
@@ -92,8 +96,14 @@ def template_words(notice: str) -> list[str]:
     return list(dict.fromkeys(w.decode() for w in plain_words(notice)))
 
 
-def _containment(line: Column, words: list[str], threshold: float) -> Column:
-    """Share of the template's words in a line's word set; 0 where a filter rules it out.
+def word_runs(words: Column, length: int) -> Column:
+    """Overlapping runs of an array of words, for a template of ``length`` words."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(max(1, length // 2)))
+    return F.transform(starts, lambda start: F.slice(words, start, 2 * length))
+
+
+def _containment(block: Column, words: list[str], threshold: float) -> Column:
+    """Share of the template's words in a block of words; 0 where a filter rules it out.
 
     ``words`` are in order of corpus frequency, rarest first.
     """
@@ -102,9 +112,9 @@ def _containment(line: Column, words: list[str], threshold: float) -> Column:
     prefix, half = words[:size - needed + 1], words[:(size + 1) // 2]
 
     def shared(part: list[str]) -> Column:
-        return F.size(F.array_intersect(line, F.lit(part)))
+        return F.size(F.array_intersect(block, F.lit(part)))
 
-    possible = (F.arrays_overlap(line, F.lit(prefix)) & (F.size(line) >= needed)
+    possible = (F.arrays_overlap(block, F.lit(prefix)) & (F.size(block) >= needed)
                 & (shared(half) + (size - len(half)) >= needed))
     share = F.when(possible, shared(words) / size).otherwise(0.0)
     return F.when(share >= threshold - 1e-9, share).otherwise(0.0)
@@ -113,13 +123,14 @@ def _containment(line: Column, words: list[str], threshold: float) -> Column:
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                   threshold: float = CONTAINMENT, id_col: str = "doc_id", text_col: str = "text"
                   ) -> DataFrame:
-    """One row per document: phrase places, labels of phrases and of similar lines, score.
+    """One row per document: phrase places, labels of phrases and of similar blocks, score.
 
     ``score`` is 1 where a phrase names a license, otherwise the largest containment found.
     """
     ordered = [(label, template_words(notice)) for label, notice in templates]
     counts = word_frequencies(docs, sorted({w for _, words in ordered for w in words}), text_col)
     ordered = [(label, sorted(words, key=lambda w: (counts[w], w))) for label, words in ordered]
+    lengths = [len(plain_words(notice)) for _, notice in templates]
     prefixes = sorted({w for _, words in ordered
                        for w in words[:len(words) - math.ceil(threshold * len(words) - 1e-9) + 1]})
 
@@ -130,13 +141,25 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     for word in prefixes:
         any_prefix = any_prefix | F.contains("words", F.lit(f" {word} "))
 
-    def matches(line: Column) -> Column:
-        return F.array(*[F.struct(_containment(line, words, threshold).alias("share"),
-                                  F.lit(label).alias("label")) for label, words in ordered])
+    nothing = F.array().cast("array<struct<share:double,label:string>>")
+
+    def match(block: Column, label: str, words: list[str]) -> Column:
+        return F.struct(_containment(block, words, threshold).alias("share"), F.lit(label).alias("label"))
+
+    def line_matches(line: Column) -> Column:
+        return F.array(*[match(line, label, words) for label, words in ordered])
+
+    def run_matches(text: Column) -> Column:
+        return F.flatten(F.array(*[
+            F.when(_containment(text, words, threshold) > 0,
+                   F.transform(word_runs(text, length), lambda run: match(run, label, words)))
+            .otherwise(nothing) for (label, words), length in zip(ordered, lengths)]))
 
     lines = F.transform(F.split("text", "\n"), lambda line: distinct_words(spaced(line)))
-    similar = F.filter(F.flatten(F.transform(lines, matches)), lambda m: m["share"] > 0)
-    nothing = F.array().cast("array<struct<share:double,label:string>>")
+    # An array of one, so that the text is split into words once for all templates.
+    whole = F.array(F.split(F.trim("words"), " "))
+    similar = F.filter(F.concat(F.flatten(F.transform(lines, line_matches)),
+                                F.flatten(F.transform(whole, run_matches))), lambda m: m["share"] > 0)
     anywhere = " (?=(?:" + "|".join(PHRASES) + ") )"
     rows = rows.select(
         "doc_id", word_count(F.col("words")).alias("n_words"), "words",
