@@ -2,7 +2,8 @@
 
 Only whole documents carry labels, but a document is toxic because of single
 sentences. Each sentence gets a probability from the words in it, and a document's
-probability is their noisy-or: one minus the chance that no sentence is toxic. The
+probability is their noisy-or: one minus the chance that no sentence is toxic. Sentences
+without any telling word add nothing, so a text is not toxic for its length alone. The
 word weights are trained through that formula from document labels, after which the
 sentence scores say where the offending passages are.
 
@@ -21,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from riskframe.llm.labelled import labelled_sample
 from riskframe.llm.texts import per_text, plain_words
 
-#: Rows of either class, and characters per text, in the sample that the weights are fitted on.
+#: Rows of either class, and characters of all of them, in the sample that the weights are fitted on.
 FIT_ROWS_PER_CLASS = 3000
-FIT_MAX_CHARS = 40_000
+FIT_TOTAL_CHARS = 30_000_000
 #: A word needs this many standard deviations more toxic documents than chance gives it.
 MIN_EVIDENCE = 4.5
 MIN_DOCUMENTS = 3
@@ -73,8 +74,8 @@ class ToxicityModel:
         return ToxicityModel, (self.weights, self.bias)
 
     def sentence_scores(self, sentences: list[str]) -> np.ndarray:
-        odds = [sum(map(self.odds.__getitem__, set(plain_words(s)))) for s in sentences]
-        return 1 / (1 + np.exp(-np.clip(np.array(odds, float) + self.bias, -30, 30)))
+        odds = np.array([sum(map(self.odds.__getitem__, set(plain_words(s)))) for s in sentences], float)
+        return np.where(odds == 0, 0.0, 1 / (1 + np.exp(-np.clip(odds + self.bias, -30, 30))))
 
 
 def noisy_or(scores: np.ndarray) -> float:
@@ -106,6 +107,8 @@ def fit(texts: list[str], labels: list[int], steps: int = STEPS) -> ToxicityMode
         for part in _SENTENCE.findall(text):
             known = [vocabulary[f] for w in set(plain_words(part)) for f in features(w)
                      if f in vocabulary]
+            if not known:
+                continue
             word += known
             sentence += [len(document)] * len(known)
             document.append(d)
@@ -128,10 +131,10 @@ def fit(texts: list[str], labels: list[int], steps: int = STEPS) -> ToxicityMode
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
-           rows_per_class: int = FIT_ROWS_PER_CLASS, max_chars: int = FIT_MAX_CHARS
+           rows_per_class: int = FIT_ROWS_PER_CLASS, total_chars: int = FIT_TOTAL_CHARS
            ) -> ToxicityModel:
     """Fit on a bounded sample of the labelled documents."""
-    return fit(*labelled_sample(docs, labels, label_col, rows_per_class, max_chars))
+    return fit(*labelled_sample(docs, labels, label_col, rows_per_class, total_chars=total_chars))
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column | str) -> Column:
