@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import (chat_format, decontamination, html_extraction, licenses, mixing,
+from riskframe.llm import (chat_format, decontamination, divergence, html_extraction, licenses, mixing,
                            near_dedup, quality_model, repetition, suffix_dedup, toxicity)
 from riskframe.llm.labelled import crc_remainder
 from riskframe.plans.common import persist_result
@@ -65,6 +65,11 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read(spark, data_dir, "documents"))
 
 
+def source_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and by which terms."""
+    return divergence.source_divergence(read(spark, data_dir, "documents"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     found = near_dedup.near_duplicates(read(spark, data_dir, "documents"))

@@ -51,7 +51,7 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
-def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     wide = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64 if wide else np.int32) if len(column) else np.zeros(1)
@@ -63,7 +63,7 @@ def cut(columns: list[pa.Array], limit: int = SLICE_BYTES
         ) -> Iterator[tuple[int, int, list[tuple[np.ndarray, np.ndarray]]]]:
     """(first row, end row, [(bytes, bounds) per column]) for runs of rows of about ``limit``
     bytes. A single longer text is a slice of its own. The columns hold no nulls."""
-    held = [_buffers(c) for c in columns]
+    held = [column_bytes(c) for c in columns]
     total = sum(offsets for offsets, _ in held)
     first, rows = 0, len(columns[0])
     while first < rows:
