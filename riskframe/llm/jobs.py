@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import (chat_format, decontamination, divergence, html_extraction, licenses, mixing,
-                           near_dedup, quality_model, repetition, suffix_dedup, toxicity)
+                           near_dedup, personal_data, quality_model, repetition, suffix_dedup, toxicity)
 from riskframe.llm.labelled import crc_remainder
 from riskframe.plans.common import persist_result
 
@@ -65,6 +65,16 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read(spark, data_dir, "documents"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by form, and all places found."""
+    found = personal_data.find_personal_data(read(spark, data_dir, "documents"))
+    formed = F.filter("spans", lambda s: s["kind"] < len(personal_data.FORMS))
+    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts[:-1], F.sha2(personal_data.span_list(formed), 256).alias("base_sha256"),
+                        personal_data.span_list(F.col("spans")).alias("spans"), counts[-1])
+
+
 def source_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their terms, and by which terms."""
     return divergence.source_divergence(read(spark, data_dir, "documents"))
