@@ -10,6 +10,7 @@ from riskframe.plans.common import write_case_sensitive, write_table
 from riskframe.plans.history import applicant_features
 from riskframe.session import output_path
 from riskframe.sources.tables import KEY, LABEL, applicants, load, table_path
+from riskframe.streaming.monitoring import monitor_requests
 from riskframe.streaming.requests import classify_requests
 from riskframe.streaming.scoring import StreamPaths, run_request_stream
 
@@ -85,6 +86,27 @@ FROM s
 """
 
 
+def score_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, refusal rate and mean default probability per day and source, from the request stream."""
+    return monitor_requests(spark, table_path(data_dir, "score_requests"), applicants(spark, data_dir),
+                            save_standin_scorer(spark), output_path(spark, "score-monitoring"))
+
+
+SCORE_MONITORING_SQL = f"""
+WITH a AS (SELECT SK_ID_CURR, EXT_SOURCE_2 FROM application_train
+           UNION ALL SELECT SK_ID_CURR, EXT_SOURCE_2 FROM application_test),
+r AS (SELECT * FROM score_requests QUALIFY row_number() OVER (
+        PARTITION BY request_id ORDER BY received_at, path, requested_at, source NULLS LAST) = 1),
+s AS (SELECT r.requested_at::DATE AS day, source,
+        CASE WHEN NOT isnan(EXT_SOURCE_2) THEN 1.0 / (1.0 + exp(0.9 + 4.0 * EXT_SOURCE_2)) END AS p
+      FROM r LEFT JOIN a ON {_VALID_PATH_SQL} AND a.SK_ID_CURR = TRY_CAST(substr(path, 10) AS BIGINT)
+      WHERE received_at - requested_at <= INTERVAL 3 DAYS)
+SELECT day, source, count(*) AS n_requests, count(p) AS n_scored,
+  avg(CASE WHEN p > 0.15 THEN 1.0 WHEN p IS NOT NULL THEN 0.0 END) AS refusal_rate, avg(p) AS mean_probability
+FROM s GROUP BY day, source
+"""
+
+
 def serving_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the serving tables keyed by an explicit client id: train and test features,
     labels, and raw application attributes. Returns the export index."""

@@ -1,5 +1,6 @@
 """Compare a Spark result with an independent DuckDB query over the same files."""
 
+import datetime
 import glob
 import math
 import os
@@ -24,6 +25,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, datetime.date):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert(None) if v.tzinfo else v
     if hasattr(v, "item"):

@@ -85,6 +85,7 @@ CASES = [
     (V.request_log_validation, V.REQUEST_LOG_VALIDATION_SQL),
     (V.score_request_stream, V.SCORE_REQUEST_STREAM_SQL),
     (V.request_decision_stream, V.REQUEST_DECISION_STREAM_SQL),
+    (V.score_monitoring, V.SCORE_MONITORING_SQL),
     (V.serving_table_export, V.SERVING_TABLE_EXPORT_SQL),
 ]
 
