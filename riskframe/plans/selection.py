@@ -179,26 +179,41 @@ def information_value_ranking(spark: SparkSession, data_dir: str, max_bins: int
     return B.information_value_summary(persist_result(spark, table, "woe-table"))
 
 
+def feature_bins(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], DataFrame]:
+    """(feature table, feature names, WoE bins of its training rows). Writes the bins.
+
+    ``VAR_NAME`` of the bins is the feature's name.
+    """
+    feats, names = applicant_features(spark, data_dir)
+    # positional column names keep features that differ only by case apart
+    frame = feats.toDF(KEY, "is_train", LABEL, *[f"f{i}" for i in range(len(names))])
+    table = B.information_value_bins(frame.where("is_train"), LABEL, [f"f{i}" for i in range(len(names))])
+    return frame, names, persist_result(spark, table.withColumn("VAR_NAME", name_at(names, "VAR_NAME")),
+                                        "iv-woe-table")
+
+
+def useful_features(bins: DataFrame, threshold: float = 0.02) -> DataFrame:
+    """(VAR_NAME, IV, kept): Information Value of every feature and whether it exceeds the threshold."""
+    return B.information_value_summary(bins).select(
+        "VAR_NAME", "IV", (F.col("IV") > F.lit(threshold)).alias("kept"))
+
+
+def kept_positions(selection: DataFrame, names: list[str]) -> list[int]:
+    """Places of the kept features in the feature table."""
+    kept = {r["VAR_NAME"] for r in selection.where("kept").select("VAR_NAME").collect()}
+    return [i for i, n in enumerate(names) if n in kept]
+
+
 def iv_feature_selection(spark: SparkSession, data_dir: str, threshold: float = 0.02
                          ) -> DataFrame:
     """Rank the applicant feature table's training features by IV and keep those above 0.02.
 
     Writes the WoE bin table and the selected feature table (SK_ID_CURR plus kept features).
     """
-    feats, names = applicant_features(spark, data_dir)
-    train = feats.where(F.col("is_train"))
-    # positional column names keep features that differ only by case apart
-    pos = train.toDF(KEY, "is_train", LABEL, *[f"f{i}" for i in range(len(names))])
-    table = B.information_value_bins(pos, LABEL, [f"f{i}" for i in range(len(names))])
-    table = persist_result(spark, table.withColumn("VAR_NAME", name_at(names, "VAR_NAME")),
-                           "iv-woe-table")
-    result = B.information_value_summary(table).select(
-        "VAR_NAME", "IV", (F.col("IV") > F.lit(threshold)).alias("kept"))
-    result = persist_result(spark, result, "iv-selection")
-    kept = {r["VAR_NAME"] for r in result.where("kept").select("VAR_NAME").collect()}
-    chosen = [i for i, n in enumerate(names) if n in kept]
-    selected = feats.select(q(KEY), *[feats[3 + i] for i in chosen]).toDF(
-        KEY, *[names[i] for i in chosen])
+    frame, names, bins = feature_bins(spark, data_dir)
+    result = persist_result(spark, useful_features(bins, threshold), "iv-selection")
+    chosen = kept_positions(result, names)
+    selected = frame.select(q(KEY), *[f"f{i}" for i in chosen]).toDF(KEY, *[names[i] for i in chosen])
     write_case_sensitive(spark, selected, output_path(spark, "iv-selected-features"))
     return result
 
