@@ -13,6 +13,8 @@ nav ol option p pre section select summary table tbody td tfoot th thead tr ul""
 #: Elements whose content is not text of the page.
 HIDDEN = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math",
           "object"}
+#: Hidden elements that a slash before the end of their start tag closes.
+SELF_CLOSING = {"svg", "math"}
 #: Start tags that end an open element of the same row, up to the given container.
 SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
             "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
@@ -20,7 +22,7 @@ SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
             "th": ({"td", "th"}, {"tr", "table"})}
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>",
     re.DOTALL)
 
 
@@ -39,6 +41,9 @@ def parse(html: str) -> Page:
     """Read a page; unclosed and stray tags are taken as a browser would take them."""
     page, opened, pieces = Page(), [0], []
     in_link, at, end = False, 0, len(html)
+    # Behind the last ">" there are no tags, only text and perhaps an open comment.
+    last = html.rfind(">") + 1
+    comment = html.find("<!--", last)
 
     def finish_block() -> None:
         text = " ".join("".join(pieces).split())
@@ -47,8 +52,8 @@ def parse(html: str) -> Page:
         pieces.clear()
 
     while at < end:
-        found = _MARKUP.search(html, at)
-        text = html[at:found.start() if found else end]
+        found = _MARKUP.search(html, at, last) if at < last else None
+        text = html[at:found.start() if found else comment if comment >= at else end]
         if text:
             text = unescape(text)
             pieces.append(text)
@@ -57,17 +62,23 @@ def parse(html: str) -> Page:
         if not found:
             break
         at = found.end()
+        if found[0].startswith("<!--") and not found[0].endswith("-->"):
+            break
         name = (found[2] or "").lower()
         if not name:
             continue
         if name in HIDDEN:
-            if not found[1] and not found[3].endswith("/"):
+            if not found[1] and not (name in SELF_CLOSING and found[3].endswith("/")):
                 close = re.compile(rf"</{name}[^>]*>", re.IGNORECASE).search(html, at)
                 at = close.end() if close else end
         elif name == "a":
             in_link = not found[1]
         elif name == "br":
             pieces.append(" ")
+        elif name == "hr":
+            finish_block()
+            if page.tags[opened[-1]] == "p":
+                opened.pop()
         elif name in BLOCKS:
             finish_block()
             if found[1]:
