@@ -3,7 +3,8 @@
 Only whole documents carry labels, but a document is toxic because of single
 sentences. Each sentence gets a probability from the words in it, and a document's
 probability is their noisy-or: one minus the chance that no sentence is toxic. Sentences
-without any telling word add nothing, so a text is not toxic for its length alone. The
+without any telling word add nothing, and of those that are only faintly suspicious a few
+count, so a text is not toxic for its length alone. The
 word weights are trained through that formula from document labels, after which the
 sentence scores say where the offending passages are.
 
@@ -28,6 +29,9 @@ FIT_TOTAL_CHARS = 30_000_000
 #: A word needs this many standard deviations more toxic documents than chance gives it.
 MIN_EVIDENCE = 4.5
 MIN_DOCUMENTS = 3
+#: Sentences below this probability are faint, and only the ``FEW`` likeliest of them count. They
+#: can't make a document toxic by themselves: 0.8 cubed is over a half.
+FAINT, FEW = 0.2, 3
 STEPS = 150
 SHRINKAGE = 1e-4
 
@@ -79,7 +83,8 @@ class ToxicityModel:
 
 
 def noisy_or(scores: np.ndarray) -> float:
-    return float(-np.expm1(np.log1p(-np.minimum(scores, 1 - 1e-12)).sum()))
+    counted = np.append(scores[scores >= FAINT], np.sort(scores[scores < FAINT])[-FEW:])
+    return float(1 - np.prod(1 - counted))
 
 
 def telling_features(texts: list[str], labels: list[int]) -> list[bytes]:
