@@ -144,7 +144,7 @@ def _places_to_fill(rows: DataFrame, rooms: dict[str, int]) -> dict[str, int]:
             break
         at = spark.createDataFrame([(p, b, r) for p, (b, r) in edges.items()],
                                    "_pattern string, _bin long, _room long")
-        inside = rows.join(at, "_pattern").where(
+        inside = rows.join(F.broadcast(at), "_pattern").where(
             F.shiftright("_place", PLACE_BITS - done) == F.col("_bin"))
         sums = (inside.groupBy("_pattern", "_room",
                                F.shiftright("_place", PLACE_BITS - done - STEP_BITS).alias("_next"))
@@ -187,9 +187,12 @@ def plan_mix(rows: DataFrame, weights: Callable[[list], dict], share: float = 1.
 
 
 def apply_mix(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add ``uses``, the number of times each document is used."""
+    """Add ``uses``, the number of times each document is used.
+
+    The plan has one row per pattern of sources and was made on the driver, so it is broadcast.
+    """
     uses = F.col("_whole") + (F.col("_place") < F.col("_until")).cast("int")
-    return (rows.join(plan, "_pattern").withColumn("uses", uses)
+    return (rows.join(F.broadcast(plan), "_pattern").withColumn("uses", uses)
             .drop("_pattern", "_place", "_whole", "_until"))
 
 
