@@ -187,7 +187,8 @@ def feature_bins(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[st
     feats, names = applicant_features(spark, data_dir)
     # positional column names keep features that differ only by case apart
     frame = feats.toDF(KEY, "is_train", LABEL, *[f"f{i}" for i in range(len(names))])
-    table = B.information_value_bins(frame.where("is_train"), LABEL, [f"f{i}" for i in range(len(names))])
+    table = B.information_value_bins(frame.where("is_train"), LABEL, [f"f{i}" for i in range(len(names))],
+                                     with_edges=True)
     return frame, names, persist_result(spark, table.withColumn("VAR_NAME", name_at(names, "VAR_NAME")),
                                         "iv-woe-table")
 
