@@ -4,7 +4,8 @@ Windows of ``WINDOW`` consecutive words of each benchmark item are searched in a
 documents with the Wu-Manber method, on words instead of characters. A shift table
 over word pairs says how far the search may jump, so most words of a clean document
 are never looked at. Where the shift is zero, the pair at the window's end selects a
-bucket, the pair at its start narrows it, and the words are then compared directly.
+bucket of windows, and the words are then compared with them directly. A bucket holds
+each window once, with its items, so repeated words cost no more than others.
 
 The benchmark is read in blocks of bounded size, each broadcast as one search table.
 A benchmark that fits one block needs no shuffle; more blocks take one pass each, and
@@ -41,7 +42,7 @@ class WindowSearch:
         self.block = min(2, length)
         self.jump = length - self.block + 1
         self.shift: dict[tuple, int] = {}
-        self.buckets: dict[tuple, dict[tuple, list]] = defaultdict(lambda: defaultdict(list))
+        self.buckets: dict[tuple, dict[tuple, list]] = defaultdict(dict)
 
     def add(self, item: str | None, words: list[bytes]) -> None:
         last = self.length - 1
@@ -49,16 +50,12 @@ class WindowSearch:
             pair = tuple(words[end - self.block + 1:end + 1])
             self.shift[pair] = min(self.shift.get(pair, self.jump), max(0, last - end))
             if end >= last:
-                start = end - last
-                self.buckets[pair][tuple(words[start:start + self.block])].append(
-                    (item, words, start))
+                items = self.buckets[pair].setdefault(tuple(words[end - last:end + 1]), [])
+                if not items or items[-1] != item:
+                    items.append(item)
 
-    def finish(self) -> WindowSearch:
-        self.buckets = {pair: dict(rest) for pair, rest in self.buckets.items()}
-        return self
-
-    def search(self, words: list[bytes]) -> Iterator[tuple[int, str | None]]:
-        """(start, item) of every occurrence."""
+    def search(self, words: list[bytes]) -> Iterator[tuple[int, list[str | None]]]:
+        """(start, items) of every occurrence of a window."""
         length, block, jump, shift = self.length, self.block, self.jump, self.shift
         end, n = length - 1, len(words)
         while end < n:
@@ -68,10 +65,9 @@ class WindowSearch:
                 end += step
                 continue
             start = end - length + 1
-            window = words[start:end + 1]
-            for item, source, at in self.buckets[pair].get(tuple(window[:block]), ()):
-                if source[at:at + length] == window:
-                    yield start, item
+            items = self.buckets[pair].get(tuple(words[start:end + 1]))
+            if items:
+                yield start, items
             end += 1
 
 
@@ -85,12 +81,12 @@ def search_tables(benchmark: DataFrame, block_words: int = BLOCK_WORDS
         if not words:
             continue
         if held and held + len(words) > block_words:
-            yield [t.finish() for t in tables.values()]
+            yield list(tables.values())
             tables, held = {}, 0
         length = min(WINDOW, len(words))
         tables.setdefault(length, WindowSearch(length)).add(item, words)
         held += len(words)
-    yield [t.finish() for t in tables.values()]
+    yield list(tables.values())
 
 
 def _finder(spark, tables: list[WindowSearch]):
@@ -101,12 +97,12 @@ def _finder(spark, tables: list[WindowSearch]):
         spans: list[list[int]] = []
         items = set()
         for table in shared.value:
-            for start, item in table.search(words):
+            for start, found in table.search(words):
                 if spans and spans[-1][0] <= start <= spans[-1][1]:
                     spans[-1][1] = max(spans[-1][1], start + table.length)
                 else:
                     spans.append([start, start + table.length])
-                items.add(item)
+                items.update(found)
         return (len(words), [s for s, _ in spans], [e for _, e in spans],
                 sorted(i for i in items if i is not None))
 
