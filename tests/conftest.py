@@ -26,6 +26,12 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    """More rows, for laws about models: a hold-out needs more than a handful of defaults."""
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
