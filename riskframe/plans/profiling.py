@@ -19,7 +19,6 @@ from riskframe.operators.ranks import exact_quantiles
 from riskframe.operators.reshape import melt
 from riskframe.plans.applicants import MEDIAN_COLUMNS, fit_exact_medians
 from riskframe.plans.common import persist_result
-from riskframe.session import output_path
 from riskframe.sources.tables import (ALL_TABLES, DATA_TABLES, KEY, LABEL, applicants, is_floating,
                                       is_numeric, is_string, kind_of, load, q, read_raw, schema_of,
                                       string_columns, table_path, type_name)
@@ -529,11 +528,11 @@ INGEST_KEYS = {
 def raw_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every table with its declared schema, NaN to NULL, quarantine bad keys, write both.
 
+    Each table is written once, with one folder per verdict: valid, null_key or duplicate_key.
     A row is quarantined when a key column is NULL or its unique key occurs more
     than once (every copy; application ids are unique across train and test).
     Duplicate keys are found with a grouped count joined back on the key.
     """
-    out_root = output_path(spark, "ingest")
     raws = {t: read_raw(spark, data_dir, t) for t in ALL_TABLES}
     app_counts = (raws["application_train"].select(KEY)
                   .unionByName(raws["application_test"].select(KEY))
@@ -558,16 +557,13 @@ def raw_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         df = df.withColumn("_reason", reason)
         cleaned = [F.nanvl(q(c), F.lit(None).cast("double")).alias(c) if c in doubles else q(c)
                    for c in raw.columns]
-        tagged = df.select(*cleaned, "_reason", "_nan_cells").persist()
-        tagged.where(F.col("_reason").isNull()).select(*raw.columns).write.parquet(
-            f"{out_root}/valid/{t}")
-        tagged.where(F.col("_reason").isNotNull()).select(
-            *raw.columns, F.col("_reason").alias("reason")).write.parquet(
-            f"{out_root}/quarantine/{t}")
+        tagged = persist_result(spark, df.select(
+            *cleaned, "_nan_cells", F.coalesce("_reason", F.lit("valid")).alias("verdict")),
+            f"ingest/{t}", partition_by=["verdict"])
         reports.append(tagged.agg(
             F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(F.col("_reason").isNull()).alias("rows_valid"),
-            F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined"),
+            F.count_if(F.col("verdict") == "valid").alias("rows_valid"),
+            F.count_if(F.col("verdict") != "valid").alias("rows_quarantined"),
             F.sum("_nan_cells").alias("nan_cells")).select(
             F.lit(t).alias("table_name"),
             *[F.coalesce(q(c), F.lit(0)).cast("long").alias(c)

@@ -182,24 +182,28 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return normalise_nan(read_raw(spark, data_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, name: str | None = None, encoding: str = "UTF-8",
-             drop_index: bool = False) -> DataFrame:
-    """Read a header CSV, with the declared schema of table ``name`` when given.
+BROKEN_LINE = "broken_line"
 
-    Without a name the types are inferred (for exploration only). A leading
-    unnamed index column, as some exports carry, can be dropped. NaN becomes NULL.
+
+def read_csv(spark: SparkSession, path: str, name: str, encoding: str = "UTF-8") -> DataFrame:
+    """Read a CSV export of table ``name`` with its declared types, plus ``broken_line``.
+
+    Columns are found by the names in the header, which all files of a folder share. Further
+    columns are dropped, such as the unnamed row index that some exports start with. A line with
+    too few or too many values, or with a value of the wrong type, comes with its text in
+    ``broken_line``, which is NULL otherwise. NaN becomes NULL.
     """
-    reader = spark.read.option("header", True).option("encoding", encoding)
-    if name is not None and not drop_index:
-        df = reader.schema(schema_of(name)).csv(path)
-    else:
-        df = reader.option("inferSchema", True).csv(path)
-        if drop_index:
-            df = df.drop(df.columns[0])
-        if name is not None:
-            df = df.select(*[q(f.name).cast(f.dataType).alias(f.name)
-                             for f in schema_of(name).fields])
-    return normalise_nan(df)
+    reader = (spark.read.option("header", True).option("encoding", encoding).option("escape", '"')
+              .option("columnPruning", False))
+    header = reader.csv(path).columns
+    declared = {field.name: field.dataType for field in schema_of(name)}
+    missing = [column for column in declared if column not in header]
+    if missing:
+        raise ValueError(f"{path} lacks columns of {name}: {', '.join(missing)}")
+    fields = [T.StructField(column, declared.get(column, T.StringType())) for column in header]
+    rows = (reader.option("columnNameOfCorruptRecord", BROKEN_LINE)
+            .schema(T.StructType([*fields, T.StructField(BROKEN_LINE, T.StringType())])).csv(path))
+    return normalise_nan(rows.select(*declared, BROKEN_LINE))
 
 
 def applicants(spark: SparkSession, data_dir: str) -> DataFrame:
