@@ -16,40 +16,35 @@ def crc_remainder(id_col: Column | str, parts: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, rows_per_class: int,
-                    max_chars: int | None = None, id_col: str = "doc_id", text_col: str = "text",
-                    total_chars: int | None = None) -> tuple[list[str], list[int]]:
+                    total_chars: int, id_col: str = "doc_id", text_col: str = "text"
+                    ) -> tuple[list[str], list[int]]:
     """Texts and 0/1 labels of at most ``rows_per_class`` documents of either class.
 
-    The rows with the smallest identifier hashes are taken, so the sample repeats. An
-    identifier with several labels counts as 1 if any is 1. The bytes sent
-    to the driver are bounded in one of two ways: texts of more than ``max_chars``
-    characters are left out, or a class gets no more rows once it has ``total_chars``
-    characters, so that long texts are in the sample as often as others.
+    The rows with the smallest identifier hashes are taken, so the sample repeats. A class gets
+    no more rows once it has ``total_chars`` characters, so long texts are in the sample
+    as often as others. An identifier with several labels counts as 1 if any is 1; one with
+    several texts stands for the smallest.
     """
     known = (labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("_label"))
              .where("doc_id is not null and _label is not null")
              .groupBy("doc_id").agg(F.max("_label").cast("int").alias("_label")))
     texts = id_and_text(docs, id_col, text_col)
-    if max_chars is not None:
-        texts = texts.where(F.length("text") <= max_chars)
     picked = None
     for value in (0, 1):
         part = (known.where(F.col("_label") == value)
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class))
         picked = part if picked is None else picked.unionByName(part)
-    sample = texts.join(F.broadcast(picked), "doc_id").select("doc_id", "text", "_label")
-    if total_chars is not None:
-        place = F.xxhash64("doc_id")
-        sizes = sample.groupBy("_label", place.alias("place")).agg(F.sum(F.length("text"))).collect()
-        held, last = Counter(), {}
-        for label, at, chars in sorted(map(tuple, sizes)):
-            if held[label] < total_chars:
-                last[label] = at
-            held[label] += chars
-        within = F.lit(False)
-        for label, at in last.items():
-            within = within | ((F.col("_label") == label) & (place <= at))
-        sample = sample.where(within)
-    rows = sample.collect()
-    rows.sort(key=lambda r: (r[0], r[1]))
-    return [r[1] for r in rows], [r[2] for r in rows]
+    sample = (texts.join(F.broadcast(picked), "doc_id")
+              .groupBy("doc_id", "_label").agg(F.min("text").alias("text")))
+    place = F.xxhash64("doc_id")
+    sizes = sample.select("_label", place, F.length("text")).collect()
+    held, last = Counter(), {}
+    for label, at, chars in sorted(map(tuple, sizes)):
+        if held[label] < total_chars:
+            last[label] = at
+        held[label] += chars
+    within = F.lit(False)
+    for label, at in last.items():
+        within = within | ((F.col("_label") == label) & (place <= at))
+    rows = sorted(sample.where(within).collect(), key=lambda r: r["doc_id"])
+    return [r["text"] for r in rows], [r["_label"] for r in rows]

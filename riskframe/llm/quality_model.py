@@ -26,9 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from riskframe.llm.labelled import labelled_sample
 from riskframe.llm.texts import per_text
 
-#: Rows of either class, and characters per text, in the sample that the model is fitted on.
+#: Rows and characters of either class in the sample that the model is fitted on.
 FIT_ROWS_PER_CLASS = 2000
-FIT_MAX_CHARS = 40_000
+FIT_TOTAL_CHARS = 20_000_000
 MIN_DOCUMENTS = 5
 DIMENSIONS = 64
 #: The mean vector, shares of tokens repeated 1 to 3 places on, log length, concentration.
@@ -172,10 +172,10 @@ def fit(texts: list[str], labels: list[int]) -> QualityModel:
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
-           rows_per_class: int = FIT_ROWS_PER_CLASS, max_chars: int = FIT_MAX_CHARS
+           rows_per_class: int = FIT_ROWS_PER_CLASS, total_chars: int = FIT_TOTAL_CHARS
            ) -> QualityModel:
     """Fit on a bounded sample of the labelled documents."""
-    return fit(*labelled_sample(docs, labels, label_col, rows_per_class, max_chars))
+    return fit(*labelled_sample(docs, labels, label_col, rows_per_class, total_chars))
 
 
 def quality(spark: SparkSession, model: QualityModel, text: Column | str) -> Column:
