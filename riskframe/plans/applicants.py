@@ -14,6 +14,7 @@ from riskframe.functions import exprs as X
 from riskframe.ml.scorer import LinearScoreModel, standin_scorer
 from riskframe.operators import encode
 from riskframe.operators.ranks import dense_numbering, exact_quantiles
+from riskframe.operators.relational import only_keys, sample_n
 from riskframe.operators.reshape import melt, name_at
 from riskframe.plans.common import persist_result
 from riskframe.session import output_path
@@ -175,8 +176,8 @@ FROM a WHERE 1.0 / (1.0 + exp(0.9 + 4.0 * EXT_SOURCE_2)) > 0.15
 
 def score_ids(model: LinearScoreModel, apps: DataFrame, ids: DataFrame) -> DataFrame:
     """Score requested ids: lookup by key, unknown ids give no row, repeats give one."""
-    wanted = ids.select(F.col(ids.columns[0]).alias(KEY)).where(q(KEY).isNotNull()).distinct()
-    return (model.transform(apps.join(wanted, on=KEY, how="left_semi"))
+    wanted = ids.select(F.col(ids.columns[0]).alias(KEY))
+    return (model.transform(only_keys(apps, wanted, KEY))
             .select(q(KEY), F.col("probability").cast("double"), F.col("prediction").cast("int")))
 
 
@@ -422,13 +423,6 @@ FROM application_train
 
 def exact_applicant_sample(spark: SparkSession, data_dir: str, n: int = 1000,
                            seed: int = 42) -> DataFrame:
-    """Exactly min(n, rows) training applicants, the n smallest hashes of (seed, key).
-
-    The limit is the feature: a top-n by a key hash, taken per partition first,
-    so it never sorts the whole table and does not depend on file order.
-    """
-    train = load(spark, data_dir, "application_train")
-    ranked = train.select(q(KEY), q(LABEL),
-                          F.md5(F.concat(F.lit(f"sample{seed}:"), q(KEY).cast("string")))
-                          .alias("_h"))
-    return ranked.orderBy("_h", KEY).limit(n).select(KEY, LABEL)
+    """Exactly min(n, rows) training applicants, drawn by a hash of (seed, key)."""
+    train = load(spark, data_dir, "application_train").select(KEY, LABEL)
+    return sample_n(train, n, KEY, seed)

@@ -2,14 +2,14 @@
 
 A cohort profile fixes a gender indicator, an age bound, optionally a car age
 and optionally an all-closed or none-closed bureau history. Membership is one
-join of the applicants with the profile table on the gender indicator, with
-the other conditions as a join filter; every per-cohort statistic is then a
+join of the applicants with the profile table on the gender indicator and year of age,
+with the other conditions as a join filter; every per-cohort statistic is then a
 grouped aggregation keyed by profile.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions import exprs as X
@@ -25,6 +25,10 @@ SUMMARY_DIMENSIONS = ["NAME_FAMILY_STATUS", "NAME_INCOME_TYPE", "OCCUPATION_TYPE
                       "ORGANIZATION_TYPE"]
 
 
+#: Years of age from here on are one group of the cohort join.
+OLDEST = 120
+
+
 def applicants_with_closed_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants with their share of closed bureau credits (0 without history)."""
     summary = bureau_summary(load(spark, data_dir, "bureau")).select(
@@ -35,19 +39,26 @@ def applicants_with_closed_share(spark: SparkSession, data_dir: str) -> DataFram
 def select_members(apps: DataFrame, profiles: DataFrame) -> DataFrame:
     """(profile columns prefixed p_, applicant columns) for every profile and member.
 
-    Spark broadcasts the profile table while it is small, by its own size check.
+    Spark broadcasts the profile table while it is small, by its own size check. Beyond it, the
+    join spreads applicants by gender and year of age; a profile has a row for each year it covers.
     """
+    def year(days: Column) -> Column:
+        return F.least(F.floor(days / 365), F.lit(OLDEST)).cast("int")
+
     prof = profiles.select(*[q(c).alias(f"p_{c}") for c in profiles.columns]).withColumn(
-        "_male", F.col("p_CODE_GENDER") == F.lit("M"))
+        "_male", F.col("p_CODE_GENDER") == F.lit("M")).where("p_MAX_AGE_DAYS >= 0").withColumn(
+        "_year", F.explode(F.sequence(F.lit(0), year(F.col("p_MAX_AGE_DAYS")))))
     apps = apps.withColumn("_male", F.coalesce(q("CODE_GENDER") == F.lit("M"), F.lit(False)))
+    apps = apps.withColumn("_year", year(F.abs(q("DAYS_BIRTH"))))
     cond = [
         apps["_male"] == prof["_male"],
+        apps["_year"] == prof["_year"],
         F.abs(q("DAYS_BIRTH")) <= F.col("p_MAX_AGE_DAYS"),
         F.col("p_OWN_CAR_AGE").isNull() | (q("OWN_CAR_AGE") == F.col("p_OWN_CAR_AGE")),
         F.col("p_CLOSED_SHARE").isNull()
         | (q("BUREAU_CREDIT_ACTIVE_Closed") == F.col("p_CLOSED_SHARE")),
     ]
-    return apps.join(prof, cond, "inner").drop(prof["_male"]).drop(apps["_male"])
+    return apps.join(prof, cond, "inner").drop("_male", "_year")
 
 
 def members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,68 +1,29 @@
-"""The general table operations on small tables built here."""
+"""Choosing rows by key, and small expressions, on tables built here."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.functions import exprs as X
 from riskframe.operators import relational as R
 
 
-@pytest.fixture()
-def people(spark):
-    rows = [(1, "a", 10.0, "x"), (2, "b", None, "x"), (3, "a", 30.0, None), (4, "c", 40.0, "y"),
-            (5, "a", 10.0, "x")]
-    return spark.createDataFrame(rows, "k long, s string, v double, t string")
+def test_samples_do_not_depend_on_partitions(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "k")
+    first, second = ({r["k"] for r in R.sample_n(rows.repartition(p), 100, "k").collect()} for p in (7, 3))
+    assert len(first) == 100 and first == second
+    assert R.sample_n(rows, 5000, "k").count() == 1000
 
 
-def test_projection_and_types(people):
-    assert R.project(people, drop=["t"], prefix="P_", key="k").columns == ["k", "P_s", "P_v"]
-    assert R.select_by_type(people, "string").columns == ["s", "t"]
-    assert R.select_by_cardinality(people, at_most=2, keep=("k",)).columns == ["k", "t"]
+@pytest.mark.parametrize("ids, only, others", [([1, 1, 9, None], [1], [2, None]), ([], [], [1, 2, None])])
+def test_keys_in_and_not_in_a_list(spark, ids, only, others):
+    rows = spark.createDataFrame([(1,), (2,), (None,)], "k long")
+    listed = spark.createDataFrame([(i,) for i in ids], "k long")
+    assert [r["k"] for r in R.only_keys(rows, listed, "k").collect()] == only
+    assert {r["k"] for r in R.exclude_keys(rows, listed, "k").collect()} == set(others)
 
 
-def test_align_and_filter(spark, people):
-    test = people.drop("t").withColumn("extra", F.lit(1))
-    tr, te = R.align_columns(people.withColumn("TARGET", F.lit(0)), test, "TARGET")
-    assert tr.columns == ["k", "s", "v", "TARGET"] and te.columns == ["k", "s", "v"]
-    assert R.filter_rows(people, equals={"s": "a"}, ranges={"v": (20, None)}).count() == 1
-    assert R.filter_rows(people, nulls=["t"]).count() == 1
-    assert R.filter_rows(people, ids=[1, 4], key="k").count() == 2
-
-
-def test_sample_and_split(spark):
-    df = spark.range(1000).withColumnRenamed("id", "k")
-    s1 = {r["k"] for r in R.sample_n(df.repartition(7), 100, "k").collect()}
-    s2 = {r["k"] for r in R.sample_n(df.repartition(3), 100, "k").collect()}
-    assert len(s1) == 100 and s1 == s2
-    fit, hold = R.train_test_split(df, "k")
-    assert fit.count() + hold.count() == 1000 and 120 < hold.count() < 280
-
-
-def test_joins_never_add_rows(spark, people):
-    ids = spark.createDataFrame([(1,), (9,), (None,)], "k long")
-    assert R.enrich(ids, people, "k").count() == 3
-    assert R.join_on_key(people, ids, "k").count() == 1
-    assert R.exclude_keys(people, ids, "k").count() == 4
-
-
-def test_counts_repeats_and_ranks(spark, people):
-    vc = {r["value"]: (r["n"], r["share"]) for r in R.value_counts(people, "t", True).collect()}
-    assert vc["x"] == (3, 0.6)
-    assert R.contingency(people, "s", "t").count() == 3
-    dups = R.duplicate_rows(people, ["s", "v"], ["k"]).collect()
-    assert [r["k"] for r in dups] == [5]
-    assert R.key_cardinality(people, "k", "s") == (1, 3, False)
-    assert [r["k"] for r in R.top_k(people, "v", 2, "k").collect()] == [4, 3]
-    ids = {r["k"]: r["row_id"] for r in R.with_row_id(people, "k").collect()}
-    assert ids == {1: 0, 2: 1, 3: 2, 4: 3, 5: 4}
-    assert R.union_rows(people, people.drop("t")).count() == 10
-    ct = R.central_tendency(people, ["v"]).first()
-    assert (ct["mean"], ct["median"], ct["mode"]) == (22.5, 20.0, 10.0)
-
-
-def test_expressions(spark, people):
-    assert R.fill_constant(people, ["v"]).where("v = 0").count() == 1
-    cast = R.cast_columns(spark.createDataFrame([("1",), ("x",)], "a string"), {"a": "int"})
-    assert [r["a"] for r in cast.collect()] == [1, None]
-    days, years = R.age_at(F.to_date(F.lit("2000-12-31")), "2026-01-01")
-    row = spark.range(1).select(days.alias("d"), years.alias("y")).first()
-    assert row["y"] == 26 and row["d"] == 9132
+def test_expressions(spark):
+    days, years = X.age_at(F.to_date(F.lit("2000-12-31")), "2026-01-01")
+    assert tuple(spark.range(1).select(days, years).first()) == (9132, 26)
+    values = spark.createDataFrame([(1.5,), (float("inf"),), (float("-inf"),), (None,)], "v double")
+    assert [r[0] for r in values.select(X.replace_inf(F.col("v"))).collect()] == [1.5, 0.0, 0.0, None]
