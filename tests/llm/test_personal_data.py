@@ -52,6 +52,10 @@ def test_long_runs_take_linear_time(spark):
         i: [] for i in range(4)}
 
 
+def test_long_runs_of_addresses_take_linear_time(spark):
+    assert places(spark, ["1." * 300_000]) == {0: [(8 * i, 1, 8 * i + 7) for i in range(75_000)]}
+
+
 @pytest.mark.parametrize("repeats", [1, 40])
 def test_identifiers_are_found_by_their_context(spark, repeats):
     seeds = [f"contact user{i}@mail.example today" for i in range(6)]
