@@ -105,6 +105,21 @@ def test_large_bands_are_split_and_near_copies_stay_together(spark, monkeypatch)
     assert classes == {i: i - 150 if i >= 150 else i for i in range(160)}
 
 
+@pytest.mark.parametrize("classes", [40, 3])
+def test_texts_with_equal_draws_are_compared_across_all_classes(spark, monkeypatch, classes):
+    monkeypatch.setattr(near_dedup, "PART", 8)
+    monkeypatch.setattr(near_dedup, "SAMPLES", 4)
+    roots = {i: i % classes if i % 4 else 0 for i in range(80)}
+    rows = spark.createDataFrame([(5, i, r) for i, r in roots.items()], "band long, node long, root long")
+    sketches = rows.select("node", F.array_repeat(F.lit(1), 2 * near_dedup.SAMPLES).alias("draws"))
+    parts = {}
+    for r in near_dedup._small_parts(rows, sketches).collect():
+        parts.setdefault(r["part"], []).append(r["node"])
+    together = {(a, b) for nodes in parts.values() for a in nodes for b in nodes}
+    assert together >= {(a, b) for a in roots for b in roots if roots[a] != roots[b]}
+    assert max(map(len, parts.values())) < 40
+
+
 def test_the_matrix_of_similarities_equals_single_comparisons(monkeypatch):
     rng = random.Random(12)
     base = prose(rng, 80).split()
