@@ -13,9 +13,12 @@ from riskframe.ml.scorer import LinearScoreModel, standin_scorer
 from riskframe.ml.smote import exact_knn, smote
 
 
-def test_exact_knn_matches_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("block_rows", [8192, 20])
+def test_exact_knn_matches_brute_force(spark, monkeypatch, block_rows):
     import riskframe.ml.smote as S
     monkeypatch.setattr(S, "TARGET_CELL_ROWS", 25)
+    # Cells are dealt into small blocks, so that no task holds a whole cell and all its visitors.
+    monkeypatch.setattr(S, "BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(1)
     x = rng.normal(size=(200, 3))
     x[:30] = 0.0  # a block of identical rows, as a hot key would give
