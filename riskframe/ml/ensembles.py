@@ -11,7 +11,7 @@ the applicant's own bin.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.ml.feature import StandardScalerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.ml.explain import bin_tables
+from riskframe.ml.explain import bin_tables, draw_bins, local_surrogate, scaling_factor
 from riskframe.session import shuffle_partitions
 
 
@@ -37,10 +37,11 @@ class TreeScorer:
     children: np.ndarray
     value: np.ndarray
     depth: int
+    factor: np.ndarray
 
     def probability(self, rows: np.ndarray) -> np.ndarray:
         """Probability of class 1 for each row of unscaled features."""
-        x = (rows - self.mean) * self.scale
+        x = (rows - self.mean) * self.scale * self.factor
         margin, every = np.zeros(len(x)), np.arange(len(x))
         for feature, threshold, children, value in zip(self.feature, self.threshold, self.children, self.value):
             node = np.zeros(len(x), np.int64)
@@ -50,6 +51,50 @@ class TreeScorer:
             margin += value[node]
         return 1 / (1 + np.exp(-2 * margin))
 
+    def binned(self, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """``probability`` of rows whose features take few values, as a function of their places in ``values``.
+
+        ``values`` has one row per feature. A split then has one answer per place, and trees share many splits.
+        """
+        x = (values.T - self.mean) * self.scale * self.factor
+        number = np.min_scalar_type(self.feature.shape[1]).type
+        # All bits set where a row goes right, so that whole columns of node numbers are chosen at once.
+        right = np.where(x.T[self.feature] > self.threshold[..., None], np.iinfo(number).max, 0).astype(number)
+
+        splits: dict[tuple[int, bytes], int] = {}
+
+        def branches(tree: int, node: int) -> tuple | np.integer:
+            """(split, left branches, right branches) or a leaf; splits that all values pass alike are left out."""
+            left, other = self.children[tree, node]
+            if left == node:
+                return number(node)
+            answer = right[tree, node]
+            if answer.all() or not answer.any():
+                return branches(tree, other if answer.all() else left)
+            split = splits.setdefault((self.feature[tree, node], answer.tobytes()), len(splits))
+            return split, branches(tree, left), branches(tree, other)
+
+        trees = [branches(tree, 0) for tree in range(len(self.value))]
+        tables = [(feature, np.frombuffer(answer, number)) for feature, answer in splits]
+
+        def probability(places: np.ndarray) -> np.ndarray:
+            places, margin = places.T.astype(np.intp, order="C"), np.zeros(len(places))
+            answers = [table.take(places[feature]) for feature, table in tables]
+
+            def leaf(tree: tuple | np.integer) -> np.ndarray:
+                """Number of the leaf that each row comes to."""
+                if type(tree) is not tuple:
+                    return tree
+                split, left, other = tree
+                low = leaf(left)
+                return low ^ (answers[split] & (low ^ leaf(other)))
+
+            for tree, value in zip(trees, self.value):
+                margin += value.take(leaf(tree))
+            return 1 / (1 + np.exp(-2 * margin))
+
+        return probability
+
 
 def tree_scorer(model: PipelineModel, n_features: int) -> TreeScorer:
     """The scaling and the trees of a fitted boosted-tree pipeline."""
@@ -75,7 +120,8 @@ def tree_scorer(model: PipelineModel, n_features: int) -> TreeScorer:
     padded = [nodes + [(0, np.inf, [0, 0], 0.0)] * (most - len(nodes)) for nodes in trees]
     feature, threshold, children, value = (np.array([[node[i] for node in nodes] for nodes in padded]) for i in range(4))
     return TreeScorer(mean, np.divide(1.0, deviation, out=np.zeros_like(deviation), where=deviation > 0),
-                      feature, threshold, children, value, max(t.depth for t in boosted.trees))
+                      feature, threshold, children, value, max(t.depth for t in boosted.trees),
+                      scaling_factor(model, n_features))
 
 
 def explain_trees(model: PipelineModel, fitted: DataFrame, rows: DataFrame, key: str, features: list[str],
@@ -93,20 +139,19 @@ def explain_trees(model: PipelineModel, fitted: DataFrame, rows: DataFrame, key:
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer, edges, counts, means = state.value
         upto = np.cumsum(counts, 1) / np.maximum(counts.sum(1, keepdims=True), 1)
+        drawn_probability = scorer.binned(means)
         for batch in batches:
-            for own_key, x in zip(batch[key], batch[features].to_numpy(float)):
-                own = (x[:, None] > edges).sum(1)
-                random = np.random.default_rng([seed, int(own_key)])
-                drawn = np.minimum((random.random((n_samples, width, 1)) >= upto).sum(2), 3)
+            rows = batch[features].to_numpy(float)
+            for own_key, x, probability in zip(batch[key], rows, scorer.probability(rows)):
+                own = (x[:, None] > edges).sum(1).astype(np.uint8)
+                drawn = draw_bins(np.random.default_rng([seed, int(own_key)]), upto, n_samples)
                 drawn[0] = own
-                values = means[np.arange(width), drawn]
-                values[0] = x
-                same = np.hstack([drawn == own, np.ones((n_samples, 1), bool)]).astype(float)
+                score = drawn_probability(drawn)
+                score[0] = probability
+                same = drawn == own
                 # Squared distance over the squared width of the kernel, 0.75 times the root of the features.
-                near = np.exp(-(width + 1 - same.sum(1)) / (0.5625 * width) / 2)
-                score = scorer.probability(values)
-                ridge = np.diag(np.append(np.ones(width), 0.0))
-                weights = np.linalg.solve((same * near[:, None]).T @ same + ridge, (same * near[:, None]).T @ score)
+                near = np.exp(-(width - same.sum(1)) / (0.5625 * width) / 2)
+                weights = local_surrogate(same, near, score)
                 rank = np.empty(width, int)
                 rank[np.lexsort((by_name, -np.abs(weights[:-1])))] = np.arange(1, width + 1)
                 yield pd.DataFrame({key: own_key, "feature": names, "weight": weights[:-1], "rank": rank,
