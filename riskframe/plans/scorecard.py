@@ -11,7 +11,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,11 +68,14 @@ def stored_bins(table: DataFrame, names: list[str]) -> list[Bins]:
 
 def bin_numbers(features: list[Bins], columns: list[str]) -> Column:
     """An array with the bin of each column's value."""
-    def find(values: pd.Series) -> pd.Series:
-        x = np.array(values.tolist(), float).reshape(-1, len(features))
-        return pd.Series(list(np.stack([f.find(x[:, i]) for i, f in enumerate(features)], 1).astype(np.int32)))
-
-    return F.pandas_udf(find, "array<int>").asNondeterministic()(F.array(*[F.col(c).cast("double") for c in columns]))
+    def find(values: pa.Array) -> pa.Array:
+        x = values.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(features))
+        found = np.empty(x.shape, np.int32)
+        for i, feature in enumerate(features):
+            found[:, i] = feature.find(x[:, i])
+        return pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(features), dtype=np.int32), found.ravel())
+
+    return F.arrow_udf(find, "array<int>").asNondeterministic()(F.array(*[F.col(c).cast("double") for c in columns]))
 
 
 def stability_index(counts: DataFrame) -> DataFrame:
