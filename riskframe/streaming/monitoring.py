@@ -47,13 +47,15 @@ def _represent(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
         state.remove()
         return
     old = state.get if state.exists else None
-    rows = [tuple(None if pd.isna(v) else v for v in row)
-            for batch in batches for row in batch[_FIELDS].itertuples(index=False)]
+    # Most requests have one row, so this is called for nearly every row: plain lists are quickest.
+    rows = [tuple(None if v != v else v for v in row)
+            for batch in batches for row in zip(*(batch[field].tolist() for field in _FIELDS))]
     best = min(rows + ([old] if old else []), key=_order)
     if best != old:
         state.update(best)
         changes = [(1, *best)] + ([(-1, *old)] if old else [])
-        yield pd.DataFrame(changes, columns=["change", *_FIELDS]).assign(request_id=key[0])
+        columns = dict(zip(["change", *_FIELDS], map(list, zip(*changes))))
+        yield pd.DataFrame(columns | {"request_id": [key[0]] * len(changes)})
     closes = (max(best[0], best[2]) + (MAX_DELAY_DAYS + 1) * _DAY) // 1000
     state.setTimeoutTimestamp(max(closes, state.getCurrentWatermarkMs() + 1))
 
