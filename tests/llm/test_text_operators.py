@@ -105,6 +105,29 @@ def test_large_bands_are_split_and_near_copies_stay_together(spark, monkeypatch)
     assert classes == {i: i - 150 if i >= 150 else i for i in range(160)}
 
 
+def test_large_bands_lose_no_pair_that_agrees(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PART", 8)
+    monkeypatch.setattr(near_dedup, "MEETING", 24)
+    samples, rng = near_dedup.SAMPLES, np.random.default_rng(4)
+    drawn = rng.integers(0, 1 << 30, (90, 2 * samples))
+    # Each of 30 texts shares six tenths of its draws with another one.
+    drawn[60:, samples * 4 // 10:samples] = drawn[:30, samples * 4 // 10:samples]
+    rows = spark.createDataFrame([(5, i, i) for i in range(90)], "band long, node long, root long")
+    sketches = spark.createDataFrame([(i, d.tolist(), [-i, 5]) for i, d in enumerate(drawn)],
+                                     "node long, draws array<int>, bands array<long>")
+
+    def pairs(found):
+        parts = {}
+        for r in found.collect():
+            parts.setdefault(r["part"], []).append(r["node"])
+        assert max(map(len, parts.values()), default=0) <= 8
+        return {(a, b) for nodes in parts.values() for a in nodes for b in nodes}
+
+    alike = {(i, i + 60) for i in range(30)}
+    assert not pairs(near_dedup._small_parts(rows, sketches)) >= alike
+    assert pairs(near_dedup._agreeing_parts(rows, sketches)) >= alike
+
+
 @pytest.mark.parametrize("classes", [40, 3])
 def test_texts_with_equal_draws_are_compared_across_all_classes(spark, monkeypatch, classes):
     monkeypatch.setattr(near_dedup, "PART", 8)
