@@ -128,6 +128,17 @@ def test_large_bands_lose_no_pair_that_agrees(spark, monkeypatch):
     assert pairs(near_dedup._agreeing_parts(rows, sketches)) >= alike
 
 
+def test_a_band_of_a_thousand_texts_is_dealt_out_once(spark):
+    drawn = np.random.default_rng(6).integers(0, 1 << 30, (1000, 2 * near_dedup.SAMPLES))
+    # Forms that agree on six tenths of their draws, each a class of its own.
+    drawn[:, :near_dedup.SAMPLES * 6 // 10] = 1
+    rows = spark.createDataFrame([(5, i, i) for i in range(1000)], "band long, node long, root long")
+    sketches = spark.createDataFrame([(i, d.tolist(), [-i, 5]) for i, d in enumerate(drawn)],
+                                     "node long, draws array<int>, bands array<long>")
+    found = [parts(rows, sketches) for parts in (near_dedup._small_parts, near_dedup._agreeing_parts)]
+    assert sum(parts.count() for parts in found if parts is not None) == 1000
+
+
 @pytest.mark.parametrize("classes", [40, 3])
 def test_texts_with_equal_draws_are_compared_across_all_classes(spark, monkeypatch, classes):
     monkeypatch.setattr(near_dedup, "PART", 8)
